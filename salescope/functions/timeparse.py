@@ -37,10 +37,10 @@ def release_day(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     s = F.trim(col)
-    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
     long_form = F.when(
         s.rlike(rf"^({_MONTHS}) \d{{1,2}}, \d{{4}}$"),
-        F.try_to_date(s, F.lit("MMM d, yyyy")),
+        F.try_to_date(s, "MMM d, yyyy"),
     )
     return F.coalesce(iso, long_form)
 
