@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every executor by ``broadcast_if_small``.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops early on a
+    large input. Beyond the bound the frame is returned unchanged and Spark
+    plans a shuffle join, where adaptive execution splits skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
