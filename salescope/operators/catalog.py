@@ -201,12 +201,9 @@ def catalog_normalize(
 def catalog_checks(catalog: DataFrame) -> DataFrame:
     """Rule failures ``(rule, failed, total)`` without dropping any row.
 
-    ``appid_repeated`` needs the count per ``appid``: a partial aggregate per
-    appid is joined back, so a repeated appid never gathers its rows in one
-    task.
+    ``appid_repeated`` counts the rows of appids that occur more than once,
+    from a partial count per appid, so no row is joined back or gathered.
     """
-    per_appid = catalog.groupBy("appid").agg(F.count(F.lit(1)).alias("_n"))
-    with_n = catalog.join(per_appid, "appid", "left")
     price = F.col("price")
     discount = F.col("discount")
     genres, categories = parse_list("genres"), parse_list("categories")
@@ -215,7 +212,6 @@ def catalog_checks(catalog: DataFrame) -> DataFrame:
         return F.size(F.filter(arr, lambda x: x.isNotNull())) == 0
 
     rules = {
-        "appid_repeated": F.col("_n") > 1,
         "price_out_of_range": price.isNull() | F.isnan(price) | (price < 0) | (price > 1000),
         "discount_out_of_range": discount.isNull() | (discount < 0) | (discount > 100),
         "genres_not_list": is_plain_item("genres"),
@@ -226,15 +222,21 @@ def catalog_checks(catalog: DataFrame) -> DataFrame:
         "name_blank": F.col("name").isNull() | (strip_ws(F.col("name")) == ""),
         "release_date_unparsed": release_day("release_date").isNull(),
     }
-    counts = with_n.agg(
-        F.count(F.lit(1)).alias("total"),
+    per_appid = catalog.groupBy("appid").agg(
+        F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules.items()],
     )
+    counts = per_appid.agg(
+        F.sum("n").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("appid_repeated"),
+        *[F.sum(name).alias(name) for name in rules],
+    )
+    names = ["appid_repeated", *rules]
     return counts.select(
         F.explode(
-            F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("failed")) for name in rules])
+            F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("failed")) for name in names])
         ).alias("r"),
-        "total",
+        F.col("total").cast("bigint").alias("total"),
     ).select("r.rule", "r.failed", "total")
 
 

@@ -52,11 +52,28 @@ def normalize(rows, digits=9):
     return sorted(out, key=_key)
 
 
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_close(got_rows, want_rows, rel=1e-9):
+    """Order-insensitive comparison with relative tolerance on floats."""
+    got = normalize(got_rows, 6)
+    want = normalize(want_rows, 6)
+    exact_got = [tuple(_norm(v, 17) for v in r) for r in got_rows]
+    exact_want = [tuple(_norm(v, 17) for v in r) for r in want_rows]
+    assert len(got) == len(want), (len(got), len(want))
+    order_g = sorted(range(len(got_rows)), key=lambda i: _key(tuple(_norm(v, 6) for v in got_rows[i])))
+    order_w = sorted(range(len(want_rows)), key=lambda i: _key(tuple(_norm(v, 6) for v in want_rows[i])))
+    for i, j in zip(order_g, order_w):
+        assert _close(exact_got[i], exact_want[j], rel), (exact_got[i], exact_want[j])
+
+
 def assert_matches(sdf, tables_dir: str, sql: str, digits: int = 9):
     cols, expected = duck_rows(tables_dir, sql)
     assert list(sdf.columns) == cols, (sdf.columns, cols)
-    got = normalize(sdf.collect(), digits)
-    want = normalize(expected, digits)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+    assert_rows_close(sdf.collect(), expected)
