@@ -178,24 +178,31 @@ FROM c
 """
 
 WINSORIZE_PRICE_SQL = """
-WITH b AS (
-  SELECT quantile_cont(price, 0.01) AS lo, quantile_cont(price, 0.99) AS hi
-  FROM game_catalog WHERE price IS NOT NULL
+WITH c AS (
+  SELECT appid, price,
+    (SELECT quantile_cont(price, 0.01) FROM game_catalog WHERE price IS NOT NULL) AS lo,
+    (SELECT quantile_cont(price, 0.99) FROM game_catalog WHERE price IS NOT NULL) AS hi
+  FROM game_catalog
 )
 SELECT appid, price,
   CASE WHEN price IS NULL THEN NULL WHEN price < lo THEN lo WHEN price > hi THEN hi ELSE price END AS price_clipped,
   lo, hi
-FROM game_catalog, b
+FROM c
 """
 
 POPULARITY_BUCKETS_SQL = """
 WITH g AS (SELECT appid, max(peak_ccu) AS popularity FROM game_catalog GROUP BY appid),
-e AS (SELECT quantile_cont(popularity, 0.25) AS p25, quantile_cont(popularity, 0.5) AS p50,
-             quantile_cont(popularity, 0.75) AS p75 FROM g WHERE popularity IS NOT NULL)
+e AS (
+  SELECT appid, popularity,
+    (SELECT quantile_cont(popularity, 0.25) FROM g WHERE popularity IS NOT NULL) AS p25,
+    (SELECT quantile_cont(popularity, 0.5) FROM g WHERE popularity IS NOT NULL) AS p50,
+    (SELECT quantile_cont(popularity, 0.75) FROM g WHERE popularity IS NOT NULL) AS p75
+  FROM g
+)
 SELECT appid, popularity,
   CAST(CASE WHEN popularity IS NULL THEN NULL WHEN popularity <= p25 THEN 1 WHEN popularity <= p50 THEN 2
        WHEN popularity <= p75 THEN 3 ELSE 4 END AS INTEGER) AS bucket
-FROM g, e
+FROM e
 """
 
 CATALOG_NORMALIZE_SQL = """

@@ -123,7 +123,7 @@ c AS (
   UNION ALL SELECT 'event_date_mismatch', count(*) FILTER (WHERE event_date <> CAST(event_ts AS DATE)) FROM purchase_events
   UNION ALL SELECT 'duplicate_event_id', coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM purchase_events GROUP BY event_id HAVING count(*) > 1)
 )
-SELECT c.check, CAST(c.failed AS BIGINT) AS failed, t.total FROM c, t
+SELECT c.check, CAST(c.failed AS BIGINT) AS failed, (SELECT total FROM t) AS total FROM c
 """
 
 PURCHASE_ENVELOPE_SQL = """

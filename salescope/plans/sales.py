@@ -220,10 +220,15 @@ FROM g LEFT JOIN s ON s.game_id = CAST(g.appid AS VARCHAR)
 POPULARITY_BUCKET_DEMAND_SQL = f"""
 WITH {_CURATED},
 g AS (SELECT appid, max(peak_ccu) AS popularity FROM game_catalog GROUP BY appid),
-e AS (SELECT quantile_cont(popularity, 0.25) AS p25, quantile_cont(popularity, 0.5) AS p50,
-             quantile_cont(popularity, 0.75) AS p75 FROM g WHERE popularity IS NOT NULL),
+e AS (
+  SELECT appid, popularity,
+    (SELECT quantile_cont(popularity, 0.25) FROM g WHERE popularity IS NOT NULL) AS p25,
+    (SELECT quantile_cont(popularity, 0.5) FROM g WHERE popularity IS NOT NULL) AS p50,
+    (SELECT quantile_cont(popularity, 0.75) FROM g WHERE popularity IS NOT NULL) AS p75
+  FROM g
+),
 b AS (SELECT appid, CAST(CASE WHEN popularity IS NULL THEN NULL WHEN popularity <= p25 THEN 1 WHEN popularity <= p50 THEN 2
-       WHEN popularity <= p75 THEN 3 ELSE 4 END AS INTEGER) AS bucket FROM g, e)
+       WHEN popularity <= p75 THEN 3 ELSE 4 END AS INTEGER) AS bucket FROM e)
 SELECT c.day, b.bucket, count(DISTINCT b.appid) AS games, count(*) AS purchases, sum(c.quantity) AS units, sum(c.total_price) AS revenue
 FROM curated c JOIN b ON c.game_id = CAST(b.appid AS VARCHAR)
 WHERE c.event_ts IS NOT NULL
