@@ -152,6 +152,47 @@ def winsorize(df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99, ke
     return df.select(key, x, clipped.alias(f"{column}_clipped"), lo_c.alias("lo"), hi_c.alias("hi"))
 
 
+DEFAULT_ALIASES = {
+    "game_id": ["game_id", "id", "appid"],
+    "game_name": ["game_name", "name"],
+    "platform": ["platform"],
+    "currency": ["currency"],
+    "genre": ["genre"],
+    "publisher": ["publisher"],
+    "weight": ["weight"],
+    "price": ["price"],
+}
+
+
+def catalog_normalize_columns(
+    catalog: DataFrame,
+    aliases: dict[str, list[str]] | None = None,
+    default_price: float | None = None,
+) -> dict[str, Column]:
+    """The eight normalized fields as column expressions over ``catalog``."""
+    aliases = DEFAULT_ALIASES if aliases is None else aliases
+    present = set(catalog.columns)
+
+    def first_non_empty(field: str) -> Column:
+        cols = [F.nullif(F.col(c).cast("string"), F.lit("")) for c in aliases.get(field, []) if c in present]
+        return F.coalesce(*cols) if cols else F.lit(None).cast("string")
+
+    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in catalog.columns])), 256)
+    weight_raw = first_non_empty("weight").try_cast("double")
+    weight = F.when(weight_raw.isNotNull() & ~F.isnan(weight_raw) & (weight_raw > 0), weight_raw).otherwise(1.0)
+    price_raw = first_non_empty("price").try_cast("double")
+    return {
+        "game_id": F.coalesce(first_non_empty("game_id"), row_hash),
+        "game_name": F.coalesce(first_non_empty("game_name"), F.lit("Unknown Game")),
+        "platform": F.coalesce(first_non_empty("platform"), F.lit("PC")),
+        "price": F.coalesce(price_raw, F.lit(default_price).cast("double")),
+        "currency": F.coalesce(first_non_empty("currency"), F.lit("USD")),
+        "genre": first_non_empty("genre"),
+        "publisher": first_non_empty("publisher"),
+        "weight": weight,
+    }
+
+
 def catalog_normalize(
     catalog: DataFrame,
     aliases: dict[str, list[str]] | None = None,
@@ -163,41 +204,32 @@ def catalog_normalize(
     is the id of last resort, then a hash of the row. Unparseable or
     non-positive weights become 1. An empty catalog raises ``ValueError``.
     """
-    aliases = aliases or {
-        "game_id": ["game_id", "id", "appid"],
-        "game_name": ["game_name", "name"],
-        "platform": ["platform"],
-        "currency": ["currency"],
-        "genre": ["genre"],
-        "publisher": ["publisher"],
-        "weight": ["weight"],
-        "price": ["price"],
-    }
     if catalog.isEmpty():
         raise ValueError("the catalog has no rows")
-    present = set(catalog.columns)
+    cols = catalog_normalize_columns(catalog, aliases, default_price)
+    return catalog.select(*[c.alias(name) for name, c in cols.items()])
 
-    def first_non_empty(field: str) -> Column:
-        cols = [F.nullif(F.col(c).cast("string"), F.lit("")) for c in aliases.get(field, []) if c in present]
-        return F.coalesce(*cols) if cols else F.lit(None).cast("string")
 
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in catalog.columns])), 256)
-    weight_raw = first_non_empty("weight").try_cast("double")
-    weight = F.when(weight_raw.isNotNull() & ~F.isnan(weight_raw) & (weight_raw > 0), weight_raw).otherwise(1.0)
-    price_raw = first_non_empty("price").try_cast("double")
-    price = F.coalesce(price_raw, F.lit(default_price).cast("double"))
-    return catalog.select(
-        F.coalesce(first_non_empty("game_id"), row_hash).alias("game_id"),
-        F.coalesce(first_non_empty("game_name"), F.lit("Unknown Game")).alias("game_name"),
-        F.coalesce(first_non_empty("platform"), F.lit("PC")).alias("platform"),
-        price.alias("price"),
-        F.coalesce(first_non_empty("currency"), F.lit("USD")).alias("currency"),
-        first_non_empty("genre").alias("genre"),
-        first_non_empty("publisher").alias("publisher"),
-        weight.alias("weight"),
+def archive_snapshot(catalog: DataFrame, path: str, snapshot_date: str) -> None:
+    """Write the catalog as one dated snapshot of a history partitioned by ``snapshot_date``.
+
+    Dynamic partition overwrite replaces only this date, so a re-run for the
+    same date leaves one copy and other snapshots stay untouched.
+    """
+    (
+        catalog.withColumn("snapshot_date", F.to_date(F.lit(snapshot_date)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(path)
     )
 
 
+def read_snapshot(spark, path: str, snapshot_date: str) -> DataFrame:
+    """One snapshot of the catalog history (partition pruning on ``snapshot_date``)."""
+    return spark.read.parquet(path).filter(F.col("snapshot_date") == F.to_date(F.lit(snapshot_date)))
+
+
 def catalog_checks(catalog: DataFrame) -> DataFrame:
     """Rule failures ``(rule, failed, total)`` without dropping any row.
 
