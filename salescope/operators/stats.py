@@ -80,10 +80,13 @@ def principal_components(df: DataFrame, columns: list[str], k: int = 2, key: str
     """Project standardized rows onto the top-``k`` eigenvectors of their correlation matrix.
 
     Eigenvectors have unit length and are signed so their largest-magnitude
-    element is positive. Returns ``key, pc1 .. pck``.
+    element is positive. Returns ``key, pc1 .. pck``; the components are null
+    when the matrix is undefined (fewer than two rows or a constant column).
     """
     n, means, cov = moments(df, columns)
     sd = np.sqrt(np.diag(cov))
+    if n < 2 or not np.all(np.isfinite(cov)) or not np.all(sd > 0):
+        return df.select(key, *[F.lit(None).cast("double").alias(f"pc{p}") for p in range(1, k + 1)])
     corr = cov / np.outer(sd, sd)
     values, vectors = np.linalg.eigh(corr)
     order = np.argsort(values)[::-1][:k]
