@@ -18,12 +18,13 @@ quarantined with exactly one reason, the first that applies:
     price is neither a number nor numeric text.
 
 Parsing uses ``try_parse_json`` (a variant) so key order is irrelevant and
-escapes are decoded; the check for text after the closing brace counts
-braces outside string literals with a higher-order ``aggregate``.
+escapes are decoded; everything stays in built-in expressions.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,77 +33,76 @@ from salescope.schemas import LANDING_COLUMNS, PAYLOAD_FIELDS
 
 REASONS = ["malformed_json", "healthcheck", "missing_field", "bad_timestamp", "bad_number"]
 
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def _single_object_text(data: Column) -> Column:
-    """True when the text is one JSON object that ends at the last non-blank char."""
-    skeleton = F.regexp_replace(F.regexp_replace(data, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-
-    def step(acc: Column, ch: Column) -> Column:
-        delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
-        depth = acc["d"] + delta
-        closes = F.when((acc["d"] != 0) & (depth == 0), 1).otherwise(0)
-        return F.struct(depth.alias("d"), (acc["z"] + closes).alias("z"))
-
-    walk = F.aggregate(F.split(skeleton, ""), F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), step)
-    trimmed = F.trim(data)
-    return (
-        F.startswith(trimmed, F.lit("{"))
-        & F.endswith(trimmed, F.lit("}"))
-        & (walk["d"] == 0)
-        & (walk["z"] == 1)
-    )
-
-
-def _vtype(v: Column) -> Column:
-    return F.schema_of_variant(v)
+_SENTINEL = 0
+_OBSERVATIONS = itertools.count()
+# Text fields are read as strings in the same cast (any JSON value converts);
+# fields whose JSON type decides validity stay variants.
+_TOP_STRUCT = (
+    "struct<event_id:string,source:string,entity_id:string,event_ts:variant,payload:variant,healthcheck:variant>"
+)
+_NUMBER_FIELDS = ("unit_price", "quantity", "total_price")
 
 
 def _is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | F.startswith(t, F.lit("DECIMAL"))
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
 def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
     """Add ``reason`` (null when the message lands) and the landing columns.
 
-    Works the same on a batch DataFrame and on a micro-batch of a stream.
+    The body is parsed once, wrapped as ``[body, 0]``: a body that is exactly
+    one JSON value yields a two-element array ending in the sentinel, while
+    trailing text, a second object or a stray bracket either fails to parse
+    or changes the array. Top-level and payload fields are then read with
+    one struct cast each. Works the same on a batch and on a micro-batch.
     """
-    data = F.col(column)
-    v = F.try_parse_json(data)
-    df = messages.withColumn("_v", v)
-    v = F.col("_v")
-
-    ts_v = _field(v, "$.event_ts")
-    ts_t = _vtype(ts_v)
-    ts_text = F.try_variant_get(ts_v, "$", "string")
-    ts_num = F.try_variant_get(ts_v, "$", "double")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f",{_SENTINEL}]")))
+    stage = messages.withColumn("_w", wrapped)
+    w = F.col("_w")
+    single = (
+        w.isNotNull()
+        & F.coalesce(F.try_variant_get(w, "$[1]", "int") == _SENTINEL, F.lit(False))
+        & F.try_variant_get(w, "$[2]", "variant").isNull()
+    )
+    stage = stage.select("*", single.alias("_single"), F.try_variant_get(w, "$[0]", _TOP_STRUCT).alias("_o"))
+    payload_struct = "struct<" + ",".join(
+        f"{name}:{'variant' if name in _NUMBER_FIELDS else 'string'}" for name, _ in PAYLOAD_FIELDS
+    ) + ">"
+    stage = stage.select("*", F.try_variant_get(F.col("_o.payload"), "$", payload_struct).alias("_p"))
+
+    def typed(path: str) -> list[Column]:
+        fv = F.col(path)
+        return [
+            F.schema_of_variant(fv).alias(f"{path.replace('.', '_')}_t"),
+            F.try_variant_get(fv, "$", "string").alias(f"{path.replace('.', '_')}_s"),
+            F.try_variant_get(fv, "$", "double").alias(f"{path.replace('.', '_')}_d"),
+        ]
+
+    stage = stage.select(
+        "*", *typed("_o.event_ts"), *typed("_p.quantity"), *typed("_p.unit_price"), *typed("_p.total_price")
+    )
+
+    ts_t, ts_text, ts_num = F.col("_o_event_ts_t"), F.col("_o_event_ts_s"), F.col("_o_event_ts_d")
     ts_from_text = iso_text_to_timestamp(ts_text)
+    stage = stage.withColumn("_ts_text_parsed", F.when(ts_t == "STRING", ts_from_text))
+    parsed_text = F.col("_ts_text_parsed")
     event_ts = (
-        F.when(ts_v.isNull() | (ts_t == "VOID"), None)
+        F.when(F.col("_o.event_ts").isNull() | (ts_t == "VOID"), None)
         .when(_is_number(ts_t), F.when(ts_num != 0, epoch_millis_to_timestamp(ts_num)))
-        .when(ts_t == "STRING", F.when(ts_text != "", ts_from_text))
+        .when(ts_t == "STRING", F.when(ts_text != "", parsed_text))
     )
     ts_bad = (
-        ts_v.isNotNull()
+        F.col("_o.event_ts").isNotNull()
         & (ts_t != "VOID")
         & ~_is_number(ts_t)
-        & ~((ts_t == "STRING") & ((ts_text == "") | (ts_text.rlike(ISO_DATETIME) & ts_from_text.isNotNull())))
+        & ~((ts_t == "STRING") & ((ts_text == "") | (ts_text.rlike(ISO_DATETIME) & parsed_text.isNotNull())))
     )
 
-    payload_v = _field(v, "$.payload")
-
     def number_field(name: str, integral: bool) -> tuple[Column, Column]:
-        fv = _field(payload_v, f"$.{name}")
-        ft = _vtype(fv)
-        text = F.try_variant_get(fv, "$", "string")
-        dbl = F.try_variant_get(fv, "$", "double")
+        present = F.col(f"_p.{name}").isNotNull()
+        ft, text, dbl = (F.col(f"_p_{name}_{k}") for k in ("t", "s", "d"))
         if integral:
             ok_number = _is_number(ft) & (dbl == F.floor(dbl))
             ok_text = (ft == "STRING") & text.rlike(r"^[0-9]+$")
@@ -111,24 +111,18 @@ def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
             ok_number = _is_number(ft)
             ok_text = (ft == "STRING") & text.rlike(_NUMERIC_TEXT)
             value = F.when(ok_number, dbl).when(ok_text, F.trim(text).try_cast("double"))
-        bad = fv.isNotNull() & (ft != "VOID") & ~ok_number & ~ok_text
+        bad = present & (ft != "VOID") & ~ok_number & ~ok_text
         return value, bad
 
     quantity, quantity_bad = number_field("quantity", True)
     unit_price, unit_bad = number_field("unit_price", False)
     total_price, total_bad = number_field("total_price", False)
 
-    def has_key(path: str) -> Column:
-        return _field(v, path).isNotNull()
-
+    event_id = F.col("_o.event_id")
     reason = (
-        F.when(v.isNull() | ~_single_object_text(data), "malformed_json")
-        .when(has_key("$.healthcheck"), "healthcheck")
-        .when(
-            F.try_variant_get(v, "$.event_id", "string").isNull()
-            | ~F.coalesce(F.startswith(_vtype(payload_v), F.lit("OBJECT")), F.lit(False)),
-            "missing_field",
-        )
+        F.when(~F.col("_single") | F.col("_o").isNull(), "malformed_json")
+        .when(F.col("_o.healthcheck").isNotNull(), "healthcheck")
+        .when(event_id.isNull() | F.col("_p").isNull(), "missing_field")
         .when(ts_bad, "bad_timestamp")
         .when(quantity_bad | unit_bad | total_bad, "bad_number")
     )
@@ -142,18 +136,25 @@ def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
         elif name == "total_price":
             payload_cols.append(total_price.alias(name))
         else:
-            payload_cols.append(F.try_variant_get(payload_v, f"$.{name}", "string").alias(name))
+            payload_cols.append(F.col(f"_p.{name}").alias(name))
 
-    out = df.select(
+    helpers = [c for c in stage.columns if c.startswith("_") and c not in messages.columns]
+    out = stage.select(
         "*",
         reason.alias("reason"),
-        F.try_variant_get(v, "$.event_id", "string").alias("event_id"),
-        F.try_variant_get(v, "$.source", "string").alias("source"),
+        event_id.alias("event_id"),
+        F.col("_o.source").alias("source"),
         event_ts.alias("event_ts"),
-        F.try_variant_get(v, "$.entity_id", "string").alias("entity_id"),
+        F.col("_o.entity_id").alias("entity_id"),
         F.struct(*payload_cols).alias("payload"),
-    ).drop("_v")
-    return out.withColumn("event_date", F.to_date("event_ts"))
+    ).drop(*helpers).withColumn("event_date", F.to_date("event_ts"))
+    # Per-batch counts of messages and rejects. The metrics node also keeps
+    # later filters on ``reason`` from being pushed into the parsing stages,
+    # where Catalyst would inline (and repeat) the JSON parse for every use.
+    name = f"message_classification_{next(_OBSERVATIONS)}"
+    return out.observe(
+        name, F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+    )
 
 
 def landed_rows(classified: DataFrame) -> DataFrame:

@@ -18,3 +18,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy stage over the cluster when the input has too few splits.
+
+    A small file with one row group is read by one task; parsing its rows
+    then uses one core. When ``df`` has fewer partitions than the cluster's
+    default parallelism it is redistributed round-robin (a shuffle of the
+    small input); large inputs already have enough splits and pass through
+    untouched.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

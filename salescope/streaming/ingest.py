@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.messages import classify_messages, landed_rows, quarantined_rows
+from salescope.operators.joins import spread_for_cpu
 from salescope.schemas import MESSAGE_SCHEMA
 from salescope.sources import landing
 
@@ -46,7 +47,7 @@ def process_batch(
     transform: Transform | None = None,
 ) -> None:
     """Classify, optionally transform, and write one batch of messages."""
-    classified = classify_messages(messages).persist()
+    classified = classify_messages(spread_for_cpu(messages)).persist()
     try:
         good = landed_rows(classified)
         if transform is not None:
