@@ -55,37 +55,41 @@ def _is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def _numeric_aggs(df: DataFrame, name: str, exact: bool, accuracy: int) -> list[Column]:
-    x = _value(df, name)
-    if exact:
-        pct = F.percentile(x, PERCENTILES)
-    else:
-        pct = F.percentile_approx(x, PERCENTILES, accuracy)
-    return [
-        F.count(x).alias(f"{name}__count"),
-        F.avg(x).alias(f"{name}__mean"),
-        F.stddev_samp(x).alias(f"{name}__std"),
-        F.min(x).alias(f"{name}__min"),
-        pct.cast("array<double>").alias(f"{name}__pct"),
-        F.max(x).alias(f"{name}__max"),
-    ]
-
-
-def _numeric_struct(name: str) -> list[Column]:
-    return [
-        F.col(f"{name}__count").alias("count"),
-        F.col(f"{name}__mean").alias("mean"),
-        F.col(f"{name}__std").alias("std"),
-        F.col(f"{name}__min").alias("min"),
-        *[F.col(f"{name}__pct")[i].alias(p) for i, p in enumerate(PERCENTILE_NAMES)],
-        F.col(f"{name}__max").alias("max"),
-    ]
-
-
-def _null_numeric() -> list[Column]:
-    return [F.lit(None).cast("bigint").alias("count")] + [
-        F.lit(None).cast("double").alias(n) for n in ["mean", "std", "min", *PERCENTILE_NAMES, "max"]
-    ]
+def _column_records(df: DataFrame, names: list[str]) -> DataFrame:
+    """One record per row and column: position, name, dtype, missing flag and numeric value."""
+    numeric = set(numeric_columns(df))
+    records = []
+    for pos, field in enumerate(df.schema.fields, start=1):
+        if field.name not in names:
+            continue
+        value = _value(df, field.name) if field.name in numeric else F.lit(None).cast("double")
+        records.append(
+            F.struct(
+                F.lit(pos).alias("position"), F.lit(field.name).alias("column"),
+                F.lit(pandas_dtype(field.dataType)).alias("dtype"),
+                _is_missing(df, field.name).alias("is_missing"), value.alias("x"),
+            )
+        )
+    return df.select(F.explode(F.array(*records)).alias("r")).select("r.*")
+
+
+def _summary(records: DataFrame, exact: bool, accuracy: int) -> DataFrame:
+    x = F.col("x")
+    pct = F.percentile(x, PERCENTILES) if exact else F.percentile_approx(x, PERCENTILES, accuracy)
+    out = records.groupBy("position", "column", "dtype").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("is_missing")).alias("missing"),
+        F.count(x).alias("count"),
+        F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"),
+        pct.cast("array<double>").alias("_pct"),
+        F.max(x).alias("max"),
+    )
+    return out.select(
+        "position", "column", "dtype", "missing", "total", "count", "mean", "std", "min",
+        *[F.col("_pct")[i].alias(name) for i, name in enumerate(PERCENTILE_NAMES)], "max",
+    )
 
 
 def catalog_profile(df: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -93,33 +97,18 @@ def catalog_profile(df: DataFrame, exact: bool = True, accuracy: int = 10000) ->
 
     ``missing`` counts nulls and NaN; ``pct = missing / total * 100``. For
     integer and floating columns: count, mean, sample std, min, p01..p99
-    (exact and interpolated unless ``exact=False``) and max.
+    (exact and interpolated unless ``exact=False``) and max; null for other
+    columns. Each row becomes one record per column and a single grouped
+    aggregate summarizes them, so the plan stays small however wide the
+    table is.
     """
-    numeric = set(numeric_columns(df))
-    aggs = [F.count(F.lit(1)).alias("__total")]
-    for name in df.columns:
-        aggs.append(F.count_if(_is_missing(df, name)).alias(f"{name}__missing"))
-        if name in numeric:
-            aggs.extend(_numeric_aggs(df, name, exact, accuracy))
-    wide = df.agg(*aggs)
-    rows = []
-    for pos, field in enumerate(df.schema.fields, start=1):
-        name = field.name
-        stats = _numeric_struct(name) if name in numeric else _null_numeric()
-        rows.append(
-            F.struct(
-                F.lit(pos).alias("position"),
-                F.lit(name).alias("column"),
-                F.lit(pandas_dtype(field.dataType)).alias("dtype"),
-                F.col(f"{name}__missing").alias("missing"),
-                *stats,
-            )
-        )
-    out = wide.select(F.explode(F.array(*rows)).alias("r"), F.col("__total").alias("total"))
-    return out.select(
-        "r.position", "r.column", "r.dtype", "r.missing", "total",
-        (F.col("r.missing") / F.col("total") * 100.0).alias("pct"),
-        "r.count", "r.mean", "r.std", "r.min", *[f"r.{p}" for p in PERCENTILE_NAMES], "r.max",
+    summary = _summary(_column_records(df, df.columns), exact, accuracy)
+    stats = ["count", "mean", "std", "min", *PERCENTILE_NAMES, "max"]
+    is_numeric = F.col("dtype").isin("int64", "float64")
+    return summary.select(
+        "position", "column", "dtype", "missing", "total",
+        (F.col("missing") / F.col("total") * 100.0).alias("pct"),
+        *[F.when(is_numeric, F.col(c)).alias(c) for c in stats],
     )
 
 
@@ -150,11 +139,8 @@ def approx_numeric_describe(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     names = numeric_columns(df)
     if not names:
         return df.sparkSession.createDataFrame([], "column string")
-    aggs = [a for name in names for a in _numeric_aggs(df, name, False, accuracy)]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(name).alias("column"), *_numeric_struct(name)) for name in names]
-    out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    return out
+    summary = _summary(_column_records(df, names), False, accuracy)
+    return summary.select("column", "count", "mean", "std", "min", *PERCENTILE_NAMES, "max")
 
 
 # Histogram bin counts of the catalog distribution figures.
@@ -228,36 +214,39 @@ def as_number(df: DataFrame, name: str) -> Column:
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlations ``(x, y, r)`` over pairwise non-null rows.
 
-    One aggregate of ``regr_count``/``regr_sxx``/``regr_syy``/``regr_sxy``
-    per unordered pair; ``r`` is null with fewer than two rows or a constant
-    column, and the matrix is symmetric by construction.
+    Each row is expanded into its unordered column pairs and one grouped
+    aggregate per pair computes ``regr_count``/``regr_sxx``/``regr_syy``/
+    ``regr_sxy`` (partial aggregation keeps one small buffer per pair and
+    task). ``r`` is null with fewer than two rows or a constant column; the
+    matrix is mirrored, so ``r(x, y) = r(y, x)`` exactly.
     """
     columns = CORRELATION_COLUMNS if columns is None else columns
     present = [c for c in columns if c in df.columns]
+    if not present:
+        return df.sparkSession.createDataFrame([], "x string, y string, r double")
     values = df.select(*[as_number(df, c).alias(c) for c in present])
     pairs = list(combinations_with_replacement(range(len(present)), 2))
-    aggs = []
-    for i, j in pairs:
-        x, y = F.col(present[i]), F.col(present[j])
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-        ]
-    wide = values.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, sxx, syy, sxy = (F.col(f"{k}_{i}_{j}") for k in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if i == j:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(present[i]).alias("x"), F.lit(present[j]).alias("y"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(present[j]).alias("x"), F.lit(present[i]).alias("y"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("c")).select("c.x", "c.y", "c.r")
+    long = values.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(present[i]).alias("a"), F.lit(present[j]).alias("b"),
+                             F.col(present[i]).alias("va"), F.col(present[j]).alias("vb"))
+                    for i, j in pairs
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    stats = long.groupBy("a", "b").agg(
+        F.regr_count("vb", "va").alias("n"), F.regr_sxx("vb", "va").alias("sxx"),
+        F.regr_syy("vb", "va").alias("syy"), F.regr_sxy("vb", "va").alias("sxy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(pearson))
+    upper = stats.select("a", "b", r.alias("r"))
+    mirrored = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    return upper.unionByName(mirrored).select(F.col("a").alias("x"), F.col("b").alias("y"), "r")
 
 
 def top_labels(df: DataFrame, columns: list[str] | None = None, n: int = 20) -> DataFrame:
