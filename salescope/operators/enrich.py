@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.lists import parse_list
 from salescope.functions.timeparse import monday_of_week
-from salescope.operators.joins import broadcast_if_small
+from salescope.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 LABEL_COLUMNS = ["genres", "categories", "publishers"]
 
@@ -27,22 +27,28 @@ ENRICHED_COLUMNS = [
 
 
 def catalog_labels(catalog: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per appid: ``game_id`` (appid text), ``catalog_name`` and sorted distinct labels."""
+    """One row per appid: ``game_id`` (appid text), ``catalog_name`` and sorted distinct labels.
+
+    All list columns are exploded together into ``(game_id, column, item)``
+    records, de-duplicated, and collected per game in one grouped aggregate.
+    """
     columns = LABEL_COLUMNS if columns is None else columns
     keyed = catalog.select(F.col("appid").cast("string").alias("game_id"), "name", *columns)
     names = keyed.groupBy("game_id").agg(F.min("name").alias("catalog_name"))
-    out = names
-    for c in columns:
-        items = (
-            keyed.select("game_id", F.explode(parse_list(c)).alias("item"))
-            .filter(F.col("item").isNotNull())
-            .distinct()
-            .groupBy("game_id")
-            .agg(F.array_sort(F.collect_list("item")).alias(c))
+    items = (
+        keyed.select(
+            "game_id",
+            F.explode(F.array(*[F.struct(F.lit(c).alias("c"), parse_list(c).alias("items")) for c in columns])).alias("l"),
         )
-        out = out.join(items, "game_id", "left")
+        .select("game_id", "l.c", F.explode("l.items").alias("item"))
+        .filter(F.col("item").isNotNull())
+        .distinct()
+    )
+    labels = items.groupBy("game_id").agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("c") == c, F.col("item")))).alias(c) for c in columns]
+    )
     empty = F.array().cast("array<string>")
-    return out.select(
+    return names.join(labels, "game_id", "left").select(
         "game_id", "catalog_name", *[F.coalesce(F.col(c), empty).alias(c) for c in columns]
     )
 
@@ -55,7 +61,8 @@ def enrich_purchases(curated: DataFrame, catalog: DataFrame, broadcast_rows: int
     broadcast when its size is within ``broadcast_rows``.
     """
     labels = catalog_labels(catalog).withColumn("matched", F.lit(True))
-    labels = broadcast_if_small(labels, broadcast_rows) if broadcast_rows else broadcast_if_small(labels)
+    # One label row per distinct appid: the catalog's row count bounds its size.
+    labels = broadcast_if_small(labels, broadcast_rows or DEFAULT_BROADCAST_ROWS, bound=catalog)
     joined = curated.join(labels, "game_id", "left")
     return joined.select(
         *[

@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bound: DataFrame | None = None, per_bound_row: int = 1
+) -> DataFrame:
     """Hint a broadcast only when ``df`` provably has at most ``max_rows`` rows.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops early on a
-    large input. Beyond the bound the frame is returned unchanged and Spark
-    plans a shuffle join, where adaptive execution splits skewed keys.
+    The check counts ``bound`` (default ``df`` itself) with
+    ``limit(...).count()``, which stops early on a large input. Pass a cheap
+    source as ``bound`` when ``df`` has at most ``per_bound_row`` rows per
+    row of it (for example one row per distinct key of that source), so the
+    derived side is not computed twice. Beyond the bound the frame is
+    returned unchanged and Spark plans a shuffle join, where adaptive
+    execution splits skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    source = df if bound is None else bound
+    limit = max_rows // max(per_bound_row, 1)
+    n = source.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
