@@ -104,25 +104,24 @@ def weekly_label_revenue(enriched: DataFrame, label: str = "genres") -> DataFram
     """Week-by-label purchases and revenue with weeks without sales filled by 0.
 
     Weeks run from the first to the last week holding any purchase with a
-    timestamp; every label that occurs gets every week. The week range is
-    two dates, so each label expands its own ``sequence`` of weeks instead
-    of joining a label list with a week list.
+    timestamp; every label that occurs gets every week. One pass over the
+    purchases builds the (small) week-by-label totals, including a null
+    label for purchases without labels; the week range is read from those
+    totals and each label expands its own ``sequence`` of weeks.
     """
-    dated = enriched.filter(F.col("event_ts").isNotNull()).withColumn("week", monday_of_week(F.col("event_ts")))
-    bounds = dated.agg(F.min("week").alias("lo"), F.max("week").alias("hi")).first()
     per = (
-        dated.select("week", F.explode(label).alias("label"), "total_price")
-        .filter(F.col("label").isNotNull())
+        enriched.filter(F.col("event_ts").isNotNull())
+        .select(monday_of_week(F.col("event_ts")).alias("week"), F.explode_outer(label).alias("label"), "total_price")
         .groupBy("label", "week")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").alias("revenue"))
     )
-    if bounds["lo"] is None:
-        return per.select("label", "week", "purchases", "revenue")
-    grid = per.select("label").distinct().select(
-        "label",
-        F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 7 DAYS"))).alias("week"),
-    )
-    return grid.join(per, ["label", "week"], "left").select(
+    everything = Window.partitionBy()
+    spans = per.select(
+        "label", F.min("week").over(everything).alias("lo"), F.max("week").over(everything).alias("hi")
+    ).filter(F.col("label").isNotNull()).distinct()
+    grid = spans.select("label", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    labeled = per.filter(F.col("label").isNotNull())
+    return grid.join(labeled, ["label", "week"], "left").select(
         "label", "week",
         F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),

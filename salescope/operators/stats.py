@@ -135,22 +135,32 @@ def drift_report(
     long = periods.select(
         "period", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("x")) for m in metrics])).alias("v")
     ).select("period", "v.metric", "v.x").filter(F.col("x").isNotNull() & ~F.isnan("x"))
-    ranges = {
-        r.metric: (r.lo, r.hi)
-        for r in long.filter(F.col("period") == "base").groupBy("metric").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-    }
-    bin_expr = F.lit(None).cast("int")
-    for m, (lo, hi) in ranges.items():
-        if lo == hi:
-            lo, hi = lo - 0.5, hi + 0.5
-        b = F.greatest(F.lit(0), F.least(F.floor((F.col("x") - F.lit(lo)) * F.lit(bins) / F.lit(hi - lo)), F.lit(bins - 1)))
-        bin_expr = F.when(F.col("metric") == m, b.cast("int")).otherwise(bin_expr)
-    counts = long.groupBy("metric", bin_expr.alias("bin")).agg(
-        F.count_if(F.col("period") == "base").alias("b"), F.count_if(F.col("period") == "cur").alias("c")
+    # One pass over purchases: counts per distinct value (money in cents and
+    # unit counts have few distinct values); ranges and bins come from them.
+    values = long.groupBy("metric", "period", "x").agg(F.count(F.lit(1)).alias("k"))
+    per_metric = Window.partitionBy("metric")
+    base_x = F.when(F.col("period") == "base", F.col("x"))
+    ranged = values.select(
+        "*", F.min(base_x).over(per_metric).alias("lo0"), F.max(base_x).over(per_metric).alias("hi0")
+    ).filter(F.col("lo0").isNotNull())
+    constant = F.col("lo0") == F.col("hi0")
+    lo = F.when(constant, F.col("lo0") - 0.5).otherwise(F.col("lo0"))
+    hi = F.when(constant, F.col("hi0") + 0.5).otherwise(F.col("hi0"))
+    binned = ranged.select(
+        "metric", "period", "k",
+        F.greatest(F.lit(0), F.least(F.floor((F.col("x") - lo) * F.lit(bins) / (hi - lo)), F.lit(bins - 1))).cast("int").alias("bin"),
+    )
+    counts = binned.groupBy("metric", "bin").agg(
+        F.sum(F.when(F.col("period") == "base", F.col("k")).otherwise(0)).alias("b"),
+        F.sum(F.when(F.col("period") == "cur", F.col("k")).otherwise(0)).alias("c"),
     )
     grid = spark.createDataFrame([(m, i) for m in metrics for i in range(bins)], "metric string, bin int")
     cells = grid.join(counts, ["metric", "bin"], "left").fillna(0, ["b", "c"])
-    totals = cells.groupBy("metric").agg(F.sum("b").alias("base_n"), F.sum("c").alias("cur_n"))
+    cur_rows = long.filter(F.col("period") == "cur").groupBy("metric").agg(F.count(F.lit(1)).alias("cur_all"))
+    totals = cells.groupBy("metric").agg(F.sum("b").alias("base_n"), F.sum("c").alias("cur_binned"))
+    totals = totals.join(cur_rows, "metric", "left").select(
+        "metric", "base_n", F.when(F.col("base_n") > 0, F.col("cur_binned")).otherwise(F.coalesce("cur_all", F.lit(0))).alias("cur_n")
+    )
     cells = cells.join(totals, "metric")
     p = (F.col("b") + F.lit(smoothing)) / (F.col("base_n") + F.lit(bins * smoothing))
     q = (F.col("c") + F.lit(smoothing)) / (F.col("cur_n") + F.lit(bins * smoothing))
