@@ -78,3 +78,37 @@ def prune_landing_days(landing: DataFrame, since: str | dt.datetime | Column) ->
     return landing.filter(
         (F.col("event_date") >= F.to_date(as_timestamp(since))) | F.col("event_date").isNull()
     )
+
+
+def derive_event_date(events: DataFrame) -> DataFrame:
+    """The ingest transform: set ``event_date`` to the UTC date of ``event_ts`` when known.
+
+    Rows without a timestamp keep their stored date (null when absent).
+    """
+    stored = F.col("event_date") if "event_date" in events.columns else F.lit(None).cast("date")
+    return events.withColumn("event_date", F.coalesce(F.to_date("event_ts"), stored))
+
+
+def curated_from_json_payload(landing: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Curated columns from a landing table whose payload is JSON text or a variant.
+
+    Fields are read by name (``try_variant_get``), prices as double and
+    quantity as bigint; the stored ``event_date`` is kept as it is.
+    """
+    dtype = dict(landing.dtypes)[payload_col]
+    payload = F.col(payload_col) if dtype == "variant" else F.try_parse_json(F.col(payload_col))
+    types = {"unit_price": "double", "quantity": "bigint", "total_price": "double"}
+    return landing.select(
+        "event_id", "source", "event_ts", "event_date", F.col("entity_id").alias("buyer_id"),
+        *[F.try_variant_get(payload, f"$.{name}", types.get(name, "string")).alias(name) for name in _PAYLOAD_OUT],
+    )
+
+
+def head_rows(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows as a preview; repeatable only when ``order_by`` is given.
+
+    ``n = 0`` means no cap. With ``order_by`` Spark keeps a per-task top-n.
+    """
+    if n <= 0:
+        return df
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

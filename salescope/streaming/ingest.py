@@ -114,3 +114,15 @@ def backfill_days(
         write_quarantine(quarantined_rows(classified), quarantine_path, batch_id)
     finally:
         classified.unpersist()
+
+
+def start_message_export(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Continuously write landed events as JSON messages (one per line) for replay.
+
+    The text file sink commits each micro-batch through its metadata log, so
+    a restart neither repeats nor drops messages.
+    """
+    from salescope.operators.export import event_messages
+
+    writer = event_messages(events).select("message").writeStream.format("text").option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(path)
