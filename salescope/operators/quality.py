@@ -11,9 +11,10 @@ from salescope.schemas import PAYLOAD_FIELDS
 def payload_checks(landing: DataFrame) -> DataFrame:
     """``(check, failed, total)``: null counts per field and rule failures.
 
-    All row-level checks come from one aggregate. ``duplicate_event_id``
-    (rows whose event id occurs more than once) comes from a partial count
-    per event id, so repeated ids are summed, never joined back to rows.
+    All row-level checks come from one global aggregate (no shuffle of
+    rows). ``duplicate_event_id`` (rows whose event id occurs more than once)
+    comes from a count per event id that reads and shuffles only the id
+    column; repeated ids are summed, never joined back to rows.
     """
 
     def p(field: str) -> Column:
@@ -37,23 +38,23 @@ def payload_checks(landing: DataFrame) -> DataFrame:
         F.col("event_date").isNotNull() & F.col("event_ts").isNotNull()
         & (F.col("event_date") != F.to_date("event_ts"))
     )
-    per_id = landing.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("n"),
+    sums = landing.agg(
+        F.count(F.lit(1)).alias("total"),
         *[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, cond in enumerate(checks.values())],
     )
-    sums = per_id.agg(
-        F.sum("n").alias("total"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dup"),
-        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))],
-    )
-    names = list(checks) + ["duplicate_event_id"]
-    values = [F.col(f"c{i}") for i in range(len(checks))] + [F.col("dup")]
-    return sums.select(
+    per_check = sums.select(
         F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check"), v.cast("bigint").alias("failed")) for n, v in zip(names, values)])
+            F.array(*[F.struct(F.lit(n).alias("check"), F.col(f"c{i}").alias("failed")) for i, n in enumerate(checks)])
         ).alias("r"),
         F.col("total").cast("bigint").alias("total"),
-    ).select("r.check", "r.failed", "total")
+    ).select("r.check", F.col("r.failed").cast("bigint").alias("failed"), "total")
+    repeated = (
+        landing.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("failed"),
+             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"))
+        .select(F.lit("duplicate_event_id").alias("check"), "failed", "total")
+    )
+    return per_check.unionByName(repeated)
 
 
 def ingest_health(classified: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
