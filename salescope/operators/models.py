@@ -32,7 +32,7 @@ SPIKE_FEATURES = [
 MISSING = -1.0
 
 
-def _prepared(df: DataFrame, features: list[str]) -> DataFrame:
+def prepare_features(df: DataFrame, features: list[str]) -> DataFrame:
     """Features as doubles with nulls replaced by a sentinel trees can split on."""
     cols = []
     for c in features:
@@ -52,7 +52,7 @@ def save_model(spark, model: PipelineModel, path: str, features: list[str]) -> N
 
 def fit_demand_model(train: DataFrame, features: list[str] = FORECAST_FEATURES, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees with absolute loss on next-day units."""
-    data = _prepared(train.filter(F.col("target_units_next_1d").isNotNull()), features)
+    data = prepare_features(train.filter(F.col("target_units_next_1d").isNotNull()), features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTRegressor(labelCol="target_units_next_1d", featuresCol="features", lossType="absolute",
@@ -63,7 +63,7 @@ def fit_demand_model(train: DataFrame, features: list[str] = FORECAST_FEATURES,
 
 def forecast(model: PipelineModel, rows: DataFrame, features: list[str] = FORECAST_FEATURES) -> DataFrame:
     """``appid, day, prediction`` with predictions floored at zero."""
-    scored = model.transform(_prepared(rows, features))
+    scored = model.transform(prepare_features(rows, features))
     return scored.select("appid", "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
 
 
@@ -82,7 +82,7 @@ def spike_features(game_days: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def fit_spike_model(train: DataFrame, features: list[str] = SPIKE_FEATURES, seed: int = 42) -> PipelineModel:
-    data = _prepared(train, features).withColumn("label", F.col("label").cast("double"))
+    data = prepare_features(train, features).withColumn("label", F.col("label").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1, seed=seed),
@@ -91,7 +91,7 @@ def fit_spike_model(train: DataFrame, features: list[str] = SPIKE_FEATURES, seed
 
 
 def score_spikes(model: PipelineModel, rows: DataFrame, features: list[str] = SPIKE_FEATURES) -> DataFrame:
-    scored = model.transform(_prepared(rows, features))
+    scored = model.transform(prepare_features(rows, features))
     score = vector_to_array(F.col("probability"))[1]
     return scored.select("appid", "day", "label", score.alias("score"), (score >= 0.5).alias("predicted"))
 

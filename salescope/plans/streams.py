@@ -65,9 +65,12 @@ def stream_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream-static join of landed events with the per-appid catalog labels."""
     events = _events(spark, tables_dir)
     catalog = tables.game_catalog(spark, tables_dir)
-    enriched = enrich.enrich_purchases(live.curated_stream(events), catalog)
+    # The static side is computed once and cached, not once per micro-batch.
+    labels = enrich.catalog_labels(catalog).persist()
+    enriched = enrich.enrich_purchases(live.curated_stream(events), catalog, labels=labels)
     run = new_run_dir(spark, "enrich-stream")
     live.start_enriched_append(enriched, f"{run}/enriched", f"{run}/checkpoint", ONCE).awaitTermination()
+    labels.unpersist()
     return spark.read.parquet(f"{run}/enriched").select(*enrich.ENRICHED_COLUMNS)
 
 

@@ -9,9 +9,10 @@ Two sink patterns keep every job exactly-once across restarts:
   replaces its files. Readers keep, per key, the row of the highest batch.
   Writes stay proportional to what changed, not to the whole result.
 * **Minute partials** (sliding last-hour breakdowns): stateless; each
-  micro-batch writes its partial sums per event minute and key. A reader
-  applies the hour cutoff and sums, so the window slides even when no data
-  arrives and late rows count in their own minute.
+  micro-batch writes its partial sums per event minute and key under
+  ``day=D/batch_id=N``. A reader prunes to the days of the window, applies
+  the hour cutoff and sums, so the window slides even when no data arrives
+  and late rows count in their own minute.
 
 Without a watermark, state keeps every key so that arbitrarily late rows
 still count; pass ``watermark`` to bound state on long runs.
@@ -37,12 +38,12 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def _write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ()) -> None:
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partitions, "batch_id")
         .parquet(path)
     )
 
@@ -109,14 +110,15 @@ def minute_partials(batch: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(v).alias("view"), F.col(f"payload.{c}").alias("key")) for v, c in VIEW_KEYS.items()])).alias("k"),
         F.col("payload.total_price").alias("total_price"),
     )
-    return _totals(rows, F.col("minute"), F.col("k.view").alias("view"), F.col("k.key").alias("key"))
+    out = _totals(rows, F.col("minute"), F.col("k.view").alias("view"), F.col("k.key").alias("key"))
+    return out.withColumn("day", F.to_date("minute"))
 
 
 def start_minute_partials(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Write each micro-batch's minute partials under its own batch partition."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(minute_partials(batch), batch_id, path)
+        _write_batch(minute_partials(batch), batch_id, path, ("day",))
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -126,10 +128,11 @@ def read_breakdowns(spark: SparkSession, path: str, as_of: str | dt.datetime, mi
     """Last-hour ``(view, key, purchases, revenue)`` from minute partials.
 
     Exact for a minute-aligned ``as_of``: the window then starts on a minute
-    boundary, so whole minutes are in or out.
+    boundary, so whole minutes are in or out. Partials are partitioned by
+    event day, so only the days the window touches are listed and read.
     """
     cutoff = as_timestamp(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-    partials = spark.read.parquet(path).filter(F.col("minute") >= cutoff)
+    partials = spark.read.parquet(path).filter((F.col("day") >= F.to_date(cutoff)) & (F.col("minute") >= cutoff))
     return partials.groupBy("view", "key").agg(
         F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )

@@ -4,7 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from salescope.operators import curated
-from salescope.operators.models import FORECAST_FEATURES, _prepared, fit_demand_model
+from salescope.operators.models import FORECAST_FEATURES, prepare_features, fit_demand_model
 from salescope.plans import sales
 from salescope.streaming import ingest, live, scoring
 
@@ -48,7 +48,7 @@ def test_stream_scoring_with_saved_model(spark, sf001, tmp_path):
     src = tmp_path / "days"
     days.repartition(3).write.parquet(str(src))
     stream = spark.readStream.schema(days.schema).parquet(str(src))
-    q = scoring.start_scoring(stream, str(tmp_path / "model"), lambda b: _prepared(b, FORECAST_FEATURES),
+    q = scoring.start_scoring(stream, str(tmp_path / "model"), lambda b: prepare_features(b, FORECAST_FEATURES),
                               str(tmp_path / "pred"), str(tmp_path / "ckpt"), keep=["appid", "day"], trigger={"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "pred")).count() == days.count()
