@@ -150,3 +150,16 @@ def register_views(spark: SparkSession, landing: DataFrame, as_of=None, minutes:
     platform_mix(curated, as_of, minutes).createOrReplaceTempView(LIVE_VIEW_NAMES["platform"])
     region_mix(curated, as_of, minutes).createOrReplaceTempView(LIVE_VIEW_NAMES["region"])
     return dict(LIVE_VIEW_NAMES)
+
+
+def dashboard_from_landing(landing: DataFrame, as_of, minutes: int = 60) -> DataFrame:
+    """``dashboard_views`` over a landing table written by this package's ingest.
+
+    The stored ``event_date`` equals the UTC date of ``event_ts`` there, so
+    a partition filter on it (keeping null dates) prunes every day before
+    the window before the ``event_ts`` filter runs on the remaining files.
+    """
+    from salescope.operators.curated import as_timestamp, prune_landing_days
+
+    since = as_timestamp(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    return dashboard_views(curated_purchases(prune_landing_days(landing, since)), as_of, minutes)
