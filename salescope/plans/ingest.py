@@ -61,6 +61,27 @@ def backfill_landing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, land).filter(F.col("event_date").isin(days))
 
 
+def landing_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the backlog in daily loads, compact the last two event days, return the landing table.
+
+    Each publish day is one ingest batch, so late messages add batches to
+    earlier event days. Compaction rewrites each chosen day as one batch;
+    the returned rows equal those of a single ingest.
+    """
+    use_utc(spark)
+    run = new_run_dir(spark, "compaction")
+    land = f"{run}/landing"
+    messages = tables.purchase_messages(spark, tables_dir).withColumn("_load", F.to_date("publish_time"))
+    days = [r["_load"] for r in messages.select("_load").distinct().collect()]
+    loads = sorted(d for d in days if d is not None) + ([None] if None in days else [])
+    landing.create_landing_table(spark, land)
+    for batch_id, day in enumerate(loads):
+        load = F.col("_load").isNull() if day is None else F.col("_load") == F.lit(day)
+        ingest.process_batch(messages.filter(load).drop("_load"), batch_id, land, f"{run}/quarantine")
+    landing.compact_days(spark, land, BACKFILL_DAYS, f"{run}/staging", batch_id=-2)
+    return landing.read_landing(spark, land)
+
+
 def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return quality.ingest_health(classify_messages(spread_for_cpu(tables.purchase_messages(spark, tables_dir))))

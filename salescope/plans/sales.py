@@ -35,6 +35,12 @@ def genre_traction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(F.col("period").alias("day"), F.col("label").alias("genre"), "purchases", "units", "revenue")
 
 
+def genre_traction_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, units and revenue per catalog genre and UTC hour, for intraday dashboards."""
+    out = enrich.label_traction(_enriched(spark, tables_dir), "genres", "hour")
+    return out.select(F.col("period").alias("hour"), F.col("label").alias("genre"), "purchases", "units", "revenue")
+
+
 def category_traction_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = enrich.label_traction(_enriched(spark, tables_dir), "categories", "week")
     return out.select(F.col("period").alias("week"), F.col("label").alias("category"), "purchases", "units", "revenue")

@@ -82,3 +82,24 @@ def replace_days(spark: SparkSession, events: DataFrame, path: str, days: list[s
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landing table's six columns; partition filters on ``event_date`` prune folders."""
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*LANDING_COLUMNS)
+
+
+def compact_days(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int) -> None:
+    """Rewrite each of ``days`` as a single ingest batch, rows unchanged.
+
+    Streaming ingest leaves one sub-partition (and small files) per
+    micro-batch. The day's rows are first written to ``staging`` (a folder
+    of this run, because a table cannot be overwritten while it is read),
+    then replace the day through the same static ``INSERT OVERWRITE`` as a
+    backfill.
+    """
+    wanted = [F.to_date(F.lit(d)) for d in days]
+    current = read_landing(spark, path).filter(F.col("event_date").isin(wanted))
+    current.write.mode("overwrite").parquet(staging)
+    replace_days(spark, spark.read.parquet(staging), path, days, batch_id)
+
+
+def batches_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """``(event_date, batches)``: how many ingest batches hold each landing day."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
+    return stored.groupBy("event_date").agg(F.countDistinct(INGEST_BATCH_COLUMN).alias("batches"))

@@ -167,3 +167,14 @@ def test_genre_target_encoding(spark, world):
             per.setdefault(g, []).append(games[gid])
     want = [(g, len(ts), sum(ts) / len(ts), (sum(ts) + 10 * gm) / (len(ts) + 10)) for g, ts in per.items()]
     assert normalize(sales.genre_target_encoding(spark, tables_dir).collect()) == normalize(want)
+
+
+def test_genre_traction_hourly(spark, world):
+    tables_dir, labels, purchases = world
+    groups = {}
+    for g, p in _exploded(labels, purchases, "genres", True):
+        if p["event_ts"] is None:
+            continue
+        groups.setdefault((p["event_ts"].replace(minute=0, second=0, microsecond=0), g), []).append(p)
+    want = [(h, g, len(ps), _nsum(x["quantity"] for x in ps), _nsum(x["total_price"] for x in ps)) for (h, g), ps in groups.items()]
+    assert normalize(sales.genre_traction_hourly(spark, tables_dir).collect()) == normalize(want)

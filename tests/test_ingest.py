@@ -163,3 +163,17 @@ def test_export_round_trips_through_ingest(spark, odd):
     assert _rows(back) == _rows(with_payload)
     sample = json.loads(exported.filter(F.col("message").contains("null")).first().message)
     assert set(sample) == {"event_id", "source", "event_ts", "entity_id", "payload"}
+
+
+def test_landing_compaction_keeps_rows(spark, odd):
+    from salescope.sources.landing import batches_per_day
+    got = jobs.landing_compaction(spark, odd)
+    assert _rows(got) == normalize(_expected_landing(odd))
+    # The job's own landing folder is the newest compaction run below the checkpoint root.
+    import glob
+    root = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    run = max(glob.glob(f"{root}/compaction-*"), key=lambda p: __import__("os").path.getmtime(p))
+    per_day = {r.event_date: r.batches for r in batches_per_day(spark, f"{run}/landing").collect()}
+    days = [pd.Timestamp(d).date() for d in jobs.BACKFILL_DAYS]
+    assert all(per_day[d] == 1 for d in days if d in per_day)
+    assert max(v for d, v in per_day.items() if d not in days) > 1
