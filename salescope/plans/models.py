@@ -67,24 +67,26 @@ def spike_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on days before the test period, save the model, forecast the test days."""
+    run = new_run_dir(spark, "demand-model")  # also sets the checkpoint folder the tree iterations use
     days = _game_days(spark, tables_dir).persist()
     train = days.filter(F.col("day") < F.to_date(F.lit(FORECAST_TRAIN_BEFORE)))
     test = days.filter(F.col("day").between(F.to_date(F.lit(FORECAST_TEST[0])), F.to_date(F.lit(FORECAST_TEST[1]))))
     model = models.fit_demand_model(train)
-    models.save_model(spark, model, f"{new_run_dir(spark, 'demand-model')}", models.FORECAST_FEATURES)
+    models.save_model(spark, model, run, models.FORECAST_FEATURES)
     return models.forecast(model, test)
 
 
 def spike_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on labeled days before 2025-03-16, save the model, score the later labeled days."""
     use_utc(spark)
+    run = new_run_dir(spark, "spike-model")  # also sets the checkpoint folder the tree iterations use
     labels = stats.majority_labels(tables.spike_labels(spark, tables_dir))
     peak_stats = demand.peak_statistics(tables.catalog_signals(spark, tables_dir))
     features = models.spike_features(_game_days(spark, tables_dir), peak_stats)
     labeled = features.join(labels, ["appid", "day"]).persist()
     cut = F.to_date(F.lit(SPIKE_TRAIN_BEFORE))
     model = models.fit_spike_model(labeled.filter(F.col("day") < cut))
-    models.save_model(spark, model, f"{new_run_dir(spark, 'spike-model')}", models.SPIKE_FEATURES)
+    models.save_model(spark, model, run, models.SPIKE_FEATURES)
     return models.score_spikes(model, labeled.filter(F.col("day") >= cut))
 
 
