@@ -8,7 +8,6 @@ result table read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.functions.messages import classify_messages, quarantined_rows
 from salescope.operators import enrich, quality

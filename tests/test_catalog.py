@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from salescope.functions.lists import parse_list
 from salescope.operators import catalog as cat

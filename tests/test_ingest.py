@@ -1,6 +1,4 @@
 import json
-import os
-import tempfile
 
 import pandas as pd
 import pytest
