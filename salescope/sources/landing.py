@@ -48,9 +48,15 @@ def create_landing_table(spark: SparkSession, path: str) -> str:
 
 
 def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
-    """Write one ingest batch idempotently: a rerun with the same id replaces it."""
+    """Write one ingest batch idempotently: a rerun with the same id replaces it.
+
+    The rows are rebalanced by ``event_date`` first, so each day gets a few
+    right-sized files instead of one small file per task and day; adaptive
+    execution splits a day that holds most of the batch across tasks.
+    """
     (
         events.select(*LANDING_COLUMNS)
+        .hint("rebalance", "event_date")
         .withColumn(INGEST_BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
