@@ -137,6 +137,7 @@ def test_payload_checks_and_envelope_and_rollup(spark, request, folder):
 
 
 def test_envelope_rounds_printed_decimals(spark):
+    # Made-up sale rows with prices on rounding edges.
     df = spark.createDataFrame(
         [("e1", 2.675, 1), ("e2", 1.005, 3), ("e3", None, 2), ("e4", 0.125, None)],
         "event_id string, unit_price double, quantity bigint",

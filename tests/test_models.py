@@ -42,6 +42,7 @@ def test_variance_inflation_matches_numpy(spark, request, folder):
 
 
 def test_variance_inflation_edge_cases(spark):
+    # Made-up columns: too few rows, an exact linear fit and a constant column.
     few = spark.createDataFrame([(float(i), float(i * i), 1.0) for i in range(5)], "a double, b double, c double")
     assert all(r.vif is None for r in stats.variance_inflation(few, ["a", "b", "c"]).collect())
     exact = spark.createDataFrame([(float(i), 2.0 * i + 1, float(i % 3)) for i in range(20)], "a double, b double, c double")

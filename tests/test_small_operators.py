@@ -10,6 +10,7 @@ from salescope.streaming import ingest, live, scoring
 
 
 def test_derive_event_date_keeps_stored_when_no_timestamp(spark):
+    # Made-up landing rows: one with a timestamp, two without.
     df = spark.createDataFrame(
         [("a", dt.datetime(2025, 3, 30, 23, 59, 59), dt.date(2025, 3, 1)), ("b", None, dt.date(2025, 2, 10)), ("c", None, None)],
         "event_id string, event_ts timestamp, event_date date",
