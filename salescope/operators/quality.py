@@ -86,3 +86,27 @@ def dead_letter_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy(F.date_trunc("hour", "publish_time").alias("hour"), "reason").agg(
         F.count(F.lit(1)).alias("messages")
     )
+
+
+def payload_key_checks(landing: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Schema conformance of JSON-text payloads: ``(check, failed, total)``.
+
+    ``payload_not_object`` counts payloads that are not a JSON object,
+    ``payload_missing_keys`` objects lacking any of the eleven fields and
+    ``payload_extra_keys`` objects carrying fields outside them.
+    """
+    expected = F.array(*[F.lit(name) for name, _ in PAYLOAD_FIELDS])
+    keys = F.json_object_keys(F.col(payload_col))
+    checks = {
+        "payload_not_object": F.col(payload_col).isNotNull() & keys.isNull(),
+        "payload_missing_keys": keys.isNotNull() & (F.size(F.array_except(expected, keys)) > 0),
+        "payload_extra_keys": keys.isNotNull() & (F.size(F.array_except(keys, expected)) > 0),
+    }
+    sums = landing.agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()],
+    )
+    return sums.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).alias("failed")) for n in checks])).alias("r"),
+        "total",
+    ).select("r.check", "r.failed", "total")

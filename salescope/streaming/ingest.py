@@ -126,3 +126,30 @@ def start_message_export(events: DataFrame, path: str, checkpoint: str, trigger:
 
     writer = event_messages(events).select("message").writeStream.format("text").option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(path)
+
+
+def raw_message_stream(spark: SparkSession, fmt: str, path: str | None = None, options: dict | None = None) -> DataFrame:
+    """Raw purchase messages from any streaming source, in the message layout.
+
+    ``parquet`` reads message tables dropped into ``path``; ``text`` reads
+    one message body per line (no broker metadata); ``kafka`` (when its
+    connector is on the classpath) maps the record key, timestamp and value.
+    Every variant yields ``message_id, publish_time, delivery_attempt, data``.
+    """
+    options = options or {}
+    if fmt == "parquet":
+        return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+    if fmt == "text":
+        lines = spark.readStream.options(**options).text(path)
+        return lines.select(
+            F.lit(None).cast("string").alias("message_id"), F.current_timestamp().alias("publish_time"),
+            F.lit(1).alias("delivery_attempt"), F.col("value").alias("data"),
+        )
+    if fmt == "kafka":
+        records = spark.readStream.format("kafka").options(**options).load()
+        return records.select(
+            F.concat_ws("-", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
+            F.col("timestamp").alias("publish_time"), F.lit(1).alias("delivery_attempt"),
+            F.col("value").cast("string").alias("data"),
+        )
+    raise ValueError(f"unsupported message source format: {fmt}")

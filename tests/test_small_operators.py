@@ -53,3 +53,25 @@ def test_stream_scoring_with_saved_model(spark, sf001, tmp_path):
                               str(tmp_path / "pred"), str(tmp_path / "ckpt"), keep=["appid", "day"], trigger={"availableNow": True})
     q.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "pred")).count() == days.count()
+
+
+def test_payload_key_checks(spark):
+    from salescope.operators.quality import payload_key_checks
+    full = json.dumps({k: None for k in ["type", "game_id", "game_name", "platform", "genre", "publisher",
+                                         "unit_price", "quantity", "total_price", "currency", "region"]})
+    # Made-up payload texts: complete, missing fields, an extra field, not an object, null.
+    extra = full[:-1] + ', "discount": 5}'
+    df = spark.createDataFrame([(full,), ('{"type": "purchase"}',), (extra,), ("[1, 2]",), (None,)], "payload string")
+    got = {r.check: (r.failed, r.total) for r in payload_key_checks(df).collect()}
+    assert got == {"payload_not_object": (1, 5), "payload_missing_keys": (1, 5), "payload_extra_keys": (1, 5)}
+
+
+def test_text_message_source_feeds_ingest(spark, odd, tmp_path):
+    src = tmp_path / "bodies"
+    spark.read.parquet(f"{odd}/purchase_messages.parquet").select("data").write.text(str(src))
+    stream = ingest.raw_message_stream(spark, "text", str(src))
+    land, quarantine, ckpt = str(tmp_path / "landing"), str(tmp_path / "q"), str(tmp_path / "c")
+    ingest.start_ingest(stream, land, quarantine, ckpt, trigger={"availableNow": True}).awaitTermination()
+    from salescope.sources import landing
+    total = spark.read.parquet(f"{odd}/purchase_messages.parquet").count()
+    assert landing.read_landing(spark, land).count() + ingest.read_quarantine(spark, quarantine).count() == total
