@@ -28,8 +28,8 @@ def event_messages(landing: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """One message per line in text files (the queue replay format)."""
-    messages.select("message").write.mode("overwrite").text(path)
+    """One message per line in text files (the queue replay format), into a new folder."""
+    messages.select("message").write.mode("errorifexists").text(path)
 
 
 def envelope(curated: DataFrame, source: str = "envelope_backfill") -> DataFrame:

@@ -45,8 +45,8 @@ def prepare_features(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def save_model(spark, model: PipelineModel, path: str, features: list[str]) -> None:
-    """Save the fitted pipeline and, beside it, the ordered feature list."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    """Save the fitted pipeline and, beside it, the ordered feature list (``path`` must be new)."""
+    model.write().save(f"{path}/pipeline")
     write_feature_list(spark, path, features)
 
 
@@ -98,7 +98,7 @@ def score_spikes(model: PipelineModel, rows: DataFrame, features: list[str] = SP
 
 def write_feature_list(spark, path: str, features: list[str]) -> None:
     """Store the ordered feature names as a one-line JSON text file beside the model."""
-    spark.createDataFrame([(json.dumps(features),)], "features string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(features),)], "features string").coalesce(1).write.mode("errorifexists").text(
         f"{path}/features"
     )
 

@@ -51,7 +51,7 @@ def demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retrain_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide on retraining from drift and backtest error; the decision is recorded with its inputs."""
     decision = stats.retrain_decision(spark, drift_report(spark, tables_dir), demand_backtest(spark, tables_dir))
-    decision.withColumn("decided_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").json(
+    decision.withColumn("decided_at", F.current_timestamp()).coalesce(1).write.mode("errorifexists").json(
         f"{new_run_dir(spark, 'retrain-decision')}/decision"
     )
     return decision

@@ -94,14 +94,14 @@ def compact_days(spark: SparkSession, path: str, days: list[str], staging: str,
     """Rewrite each of ``days`` as a single ingest batch, rows unchanged.
 
     Streaming ingest leaves one sub-partition (and small files) per
-    micro-batch. The day's rows are first written to ``staging`` (a folder
-    of this run, because a table cannot be overwritten while it is read),
+    micro-batch. The day's rows are first written to ``staging`` (a new
+    folder of this run, because a table cannot be overwritten while it is read),
     then replace the day through the same static ``INSERT OVERWRITE`` as a
     backfill.
     """
     wanted = [F.to_date(F.lit(d)) for d in days]
     current = read_landing(spark, path).filter(F.col("event_date").isin(wanted))
-    current.write.mode("overwrite").parquet(staging)
+    current.write.mode("errorifexists").parquet(staging)
     replace_days(spark, spark.read.parquet(staging), path, days, batch_id)
 
 
