@@ -140,8 +140,10 @@ LIVE_VIEW_NAMES = {
 def register_views(spark: SparkSession, landing: DataFrame, as_of=None, minutes: int = 60) -> dict[str, str]:
     """Publish the curated view and the four live views for SQL clients.
 
-    Temporary views are replaced on every call, so a dashboard that calls
-    this each minute always reads the current window. Returns the names.
+    Views are lazy: with ``as_of=None`` the cutoff is ``current_timestamp()``
+    of each query, so a dashboard refreshing every minute always reads the
+    current trailing hour without re-registering anything. A fixed
+    ``as_of`` replays a past instant. Returns the view names.
     """
     curated = curated_purchases(landing)
     curated.createOrReplaceTempView(LIVE_VIEW_NAMES["curated"])

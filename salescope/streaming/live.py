@@ -147,3 +147,35 @@ def start_enriched_append(enriched: DataFrame, path: str, checkpoint: str, trigg
 def curated_stream(events: DataFrame) -> DataFrame:
     """The curated view of a landed event stream (the batch code, unchanged)."""
     return curated_purchases(events)
+
+
+def compact_partials(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int = -1) -> None:
+    """Merge the minute partials of ``days`` into one batch per day, sums unchanged.
+
+    The days' partials are summed per minute, view and key into ``staging``
+    (a new folder), then replace the days through a static ``INSERT
+    OVERWRITE`` on each day, which removes every earlier batch of that day.
+    Readers see the same totals before and after.
+    """
+    import hashlib
+
+    name = "partials_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (minute TIMESTAMP, view STRING, key STRING, purchases BIGINT, "
+        f"revenue DOUBLE, day DATE, batch_id BIGINT) USING parquet PARTITIONED BY (day, batch_id) "
+        f"LOCATION '{path}' OPTIONS ('partitionOverwriteMode' 'static')"
+    )
+    wanted = [F.to_date(F.lit(d)) for d in days]
+    merged = spark.read.parquet(path).filter(F.col("day").isin(wanted)).groupBy("day", "minute", "view", "key").agg(
+        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
+    )
+    merged.write.mode("errorifexists").parquet(staging)
+    view = f"{name}_merged"
+    spark.read.parquet(staging).createOrReplaceTempView(view)
+    for day in days:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE'{day}', batch_id) "
+            f"SELECT minute, view, key, purchases, revenue, CAST({batch_id} AS BIGINT) AS batch_id "
+            f"FROM {view} WHERE day = DATE'{day}'"
+        )
+    spark.catalog.dropTempView(view)

@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salescope.plans import streams
 from salescope.streaming import live
@@ -72,3 +73,17 @@ def test_stream_enrich_equals_batch(spark, odd):
     got = streams.stream_enrich_purchases(spark, odd).collect()
     want = sales.enrich_purchases(spark, odd).collect()
     assert_rows_close(got, want)
+
+
+def test_compacting_partials_keeps_totals(spark, odd, tmp_path):
+    src = _split_events(spark, odd, tmp_path)
+    out, ckpt = str(tmp_path / "partials"), str(tmp_path / "ckpt")
+    live.start_minute_partials(live.event_stream(spark, src, max_files=1), out, ckpt, {"availableNow": True}).awaitTermination()
+    before = live.read_breakdowns(spark, out, "2025-03-31 22:00:00").collect()
+    days = ["2025-03-30", "2025-03-31"]
+    live.compact_partials(spark, out, days, str(tmp_path / "staging"))
+    after = live.read_breakdowns(spark, out, "2025-03-31 22:00:00").collect()
+    assert_rows_close(after, before)
+    stored = spark.read.parquet(out)
+    per_day = {r.day.isoformat(): r.n for r in stored.groupBy("day").agg(F.countDistinct("batch_id").alias("n")).collect()}
+    assert all(per_day[d] == 1 for d in days if d in per_day)
