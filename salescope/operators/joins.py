@@ -28,16 +28,18 @@ def broadcast_if_small(
     return F.broadcast(df) if n <= limit else df
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy stage over the cluster when the input has too few splits.
+def spread_for_cpu(df: DataFrame, fan_out: int = 8) -> DataFrame:
+    """Spread a CPU-heavy stage over more cores when the input has too few splits.
 
     A small file with one row group is read by one task; parsing its rows
     then uses one core. When ``df`` has fewer partitions than the cluster's
-    default parallelism it is redistributed round-robin (a shuffle of the
-    small input); large inputs already have enough splits and pass through
-    untouched.
+    default parallelism, each input split is redistributed round-robin over
+    at most ``fan_out`` tasks (a shuffle of that small input), so a small
+    micro-batch on a large cluster does not explode into thousands of tiny
+    tasks. Inputs with enough splits pass through untouched.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= parallelism:
+        return df
+    return df.repartition(min(parallelism, max(1, current) * fan_out))
