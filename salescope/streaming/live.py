@@ -39,8 +39,11 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
 
 
 def _write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ()) -> None:
+    # Aggregated rows are few; clustering them by the partition columns gives
+    # one file per partition and batch instead of one per task and partition.
+    clustered = batch.repartition(*partitions) if partitions else batch
     (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        clustered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions, "batch_id")
