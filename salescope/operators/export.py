@@ -65,5 +65,31 @@ def daily_rollup(curated: DataFrame) -> DataFrame:
 
 
 def write_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it contains."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions it contains.
+
+    Rows are rebalanced by the partition column first (adaptive execution
+    sizes and splits the groups), so each partition gets a few right-sized
+    files instead of one per task.
+    """
+    df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def materialize_daily_rollup(curated: DataFrame, path: str, days: list[str] | None = None) -> None:
+    """Write the daily rollup partitioned by ``event_date``; with ``days``, only those days.
+
+    A rerun for given days scans only their time range (an ``event_ts``
+    range that reaches the Parquet reader as a pushed filter) and replaces
+    only their partitions; other days stay as they are.
+    """
+    import datetime as dt
+
+    rows = curated
+    if days:
+        first = min(dt.date.fromisoformat(d) for d in days)
+        after = max(dt.date.fromisoformat(d) for d in days) + dt.timedelta(days=1)
+        rows = rows.filter(
+            (F.col("event_ts") >= F.lit(f"{first} 00:00:00").cast("timestamp"))
+            & (F.col("event_ts") < F.lit(f"{after} 00:00:00").cast("timestamp"))
+            & F.to_date("event_ts").isin([F.to_date(F.lit(d)) for d in days])
+        )
+    write_partitions(daily_rollup(rows), path, "event_date")

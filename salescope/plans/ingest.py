@@ -109,10 +109,9 @@ def daily_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Materialize the daily rollup partitioned by date, re-run the last two days, read back."""
     use_utc(spark)
     path = f"{new_run_dir(spark, 'rollup')}/daily_sales"
-    rollup = export.daily_rollup(curated_purchases(tables.purchase_events(spark, tables_dir)))
-    export.write_partitions(rollup, path, "event_date")
-    last_days = [F.to_date(F.lit(d)) for d in BACKFILL_DAYS]
-    export.write_partitions(rollup.filter(F.col("event_date").isin(last_days)), path, "event_date")
+    curated = curated_purchases(tables.purchase_events(spark, tables_dir))
+    export.materialize_daily_rollup(curated, path)
+    export.materialize_daily_rollup(curated, path, BACKFILL_DAYS)
     return spark.read.parquet(path).select("event_date", "game_id", "platform", "region", "purchases", "units", "revenue")
 
 
