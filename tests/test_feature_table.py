@@ -81,3 +81,12 @@ def test_feature_table_brute_force(spark, request, folder):
             tuple(flags),
         ))
     assert_rows_close(catalog.catalog_feature_table(spark, tables_dir).collect(), want, 1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_release_rule_count(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    raw = pd.read_parquet(f"{tables_dir}/game_catalog.parquet")
+    want = sum(1 for t in raw["release_date"] if _release(None if t is None else str(t)) is None)
+    got = {r.rule: r.failed for r in catalog.catalog_quality_checks(spark, tables_dir).collect()}
+    assert got["release_date_unparsed"] == want
