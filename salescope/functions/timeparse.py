@@ -18,6 +18,8 @@ def iso_text_to_timestamp(s: Column) -> Column:
     zoned = F.when(s.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), s).otherwise(F.concat(s, F.lit("Z")))
     zoned = F.regexp_replace(zoned, r"([+-]\d{2})(\d{2})$", "$1:$2")
     zoned = F.regexp_replace(zoned, r"([+-]\d{2})$", "$1:00")
+    # ISO-8601 allows hh:mm without seconds; the parser needs them.
+    zoned = F.regexp_replace(zoned, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")
     return F.when(s.rlike(ISO_DATETIME), F.try_to_timestamp(F.regexp_replace(zoned, " ", "T")))
 
 

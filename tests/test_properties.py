@@ -67,3 +67,70 @@ def test_histogram_matches_reference(spark, values, bins):
     assert [r["count"] for r in rows] == want
     if want:
         assert sum(r["count"] for r in rows) == sum(1 for v in values if v is not None and not math.isnan(v))
+
+
+TS_VALUES = st.one_of(
+    st.none(), st.just(""), st.just(0), st.integers(1_600_000_000_000, 1_800_000_000_000),
+    st.sampled_from(["2025-03-31T10:00:00Z", "2025-03-31 10:00:00", "2025-03-31T10:00:00+02:00",
+                     "2025-03-31T10:00:00.250Z", "2025-02-30T10:00:00Z", "soon", "31/03/2025 10:00",
+                     "2025-03-31T10:00Z", "2025-03-31T10:00:00-0530", "2025-03-31"]),
+    st.booleans(),
+)
+QTY_VALUES = st.one_of(st.none(), st.integers(0, 5), st.sampled_from([2.5, 2.0, "2", "two", " 3", True]))
+PRICE_VALUES = st.one_of(st.none(), st.floats(0, 100, allow_nan=False), st.sampled_from(["9.99", "abc", "1e2", " 4.5 ", False]))
+
+
+@st.composite
+def message_body(draw):
+    payload = {
+        "type": draw(st.sampled_from(["purchase", "refund", None])),
+        "game_id": draw(st.sampled_from(["2710", "x-uuid", None, 42])),
+        "game_name": draw(st.text(alphabet=st.sampled_from(list("Ab é物\"\\'")), max_size=6)),
+        "quantity": draw(QTY_VALUES),
+        "unit_price": draw(PRICE_VALUES),
+        "total_price": draw(PRICE_VALUES),
+    }
+    for key in list(payload):
+        if draw(st.integers(0, 9)) == 0:
+            del payload[key]
+    body = {"event_id": draw(st.sampled_from(["e1", None, 7])), "source": "web", "entity_id": "user-1",
+            "event_ts": draw(TS_VALUES), "payload": draw(st.sampled_from([payload, payload, payload, None, "text", [1]]))}
+    if draw(st.integers(0, 7)) == 0:
+        del body["event_id"]
+    if draw(st.integers(0, 7)) == 0:
+        del body["event_ts"]
+    if draw(st.integers(0, 15)) == 0:
+        body = {"healthcheck": True}
+    text = json.dumps(body, ensure_ascii=draw(st.booleans()))
+    mutation = draw(st.sampled_from(["none"] * 6 + ["truncate", "trailing", "single_quotes", "brace", "array", "blank"]))
+    if mutation == "truncate":
+        text = text[: max(0, len(text) - draw(st.integers(1, 10)))]
+    elif mutation == "trailing":
+        text = text + draw(st.sampled_from([" x", "}", "{}", "] y", ",0", "  \n"]))
+    elif mutation == "single_quotes":
+        text = text.replace('"', "'")
+    elif mutation == "brace":
+        text = "{" + text
+    elif mutation == "array":
+        text = "[" + text + "]"
+    elif mutation == "blank":
+        text = draw(st.sampled_from(["", "null", "  "]))
+    return text
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(message_body(), min_size=1, max_size=80))
+def test_message_classification_matches_reference(spark, bodies):
+    from salescope.functions.messages import classify_messages
+    from tests.msgref import classify
+
+    # Made-up message bodies, valid and deliberately damaged.
+    df = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "message_id string, data string")
+    got = {r.message_id: r for r in classify_messages(df).collect()}
+    for i, body in enumerate(bodies):
+        reason, landed = classify(body)
+        row = got[str(i)]
+        assert row.reason == reason, body
+        if reason is None:
+            assert (row.event_id, row.source, row.event_ts, row.entity_id, row.event_date) == landed[:5], body
+            assert row.payload.quantity == landed[5][7] and row.payload.game_name == landed[5][2], body
