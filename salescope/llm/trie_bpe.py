@@ -151,7 +151,10 @@ class TrieEncoder:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-encoder = functools.lru_cache(maxsize=2)(TrieEncoder)
+@functools.lru_cache(maxsize=2)
+def encoder(definition: str) -> TrieEncoder:
+    """One encoder per process, kept between tasks."""
+    return TrieEncoder(definition)
 
 
 def _encode(definition):
