@@ -33,10 +33,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = (text or "").encode().lower()  # of bytes: A-Z only
                 digest = hashlib.sha256(data).digest()
                 blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)] or [b""]
-                out += [(row, doc_id, digest if i == 0 else None, i, len(blocks), b) for i, b in enumerate(blocks)]
+                out += [(row, doc_id, digest if i == 0 else None, i, len(blocks), hashlib.blake2b(b, digest_size=16).digest(), b)
+                        for i, b in enumerate(blocks)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
-                ["row", "doc_id", "digest", "pos", "blocks", "block"],
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                ["row", "doc_id", "digest", "pos", "blocks", "mark", "block"],
             )
 
 
@@ -83,16 +84,18 @@ _NAMED_TYPE = ("row long, doc_id long, digest binary, pos long, blocks long, nam
                "first_key binary, last_key binary")
 
 
-def _name(space: Workspace, df: DataFrame, keys: list[str]) -> DataFrame:
+def _name(space: Workspace, df: DataFrame, keys: list[str], spread_by: list[str] | None = None) -> DataFrame:
     """Replace ``keys`` by ``name``: equal for rows with equal keys, different otherwise.
 
     The rows are range-partitioned by key and position, so a key that very
     many rows share spreads over several partitions. Each partition numbers
     its own keys; one row per partition then tells how many names come before
     it and whether its first key continues the previous partition's last one.
+    ``spread_by`` names the keys that choose the partition, if some are long:
+    Spark sends a sample of those to the driver.
     """
     order = [*keys, "row", "pos"]
-    runs = df.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_number(keys), _NAMED_TYPE)
+    runs = df.repartitionByRange(*(spread_by or keys), "row", "pos").sortWithinPartitions(*order).mapInArrow(_number(keys), _NAMED_TYPE)
     runs = space.save(runs, "names")
     by_part = Window.orderBy("part")
     joined = F.coalesce(F.col("first_key") == F.lag("last_key").over(by_part), F.lit(False)).cast("long")
@@ -118,8 +121,8 @@ def label_identical(docs: DataFrame) -> DataFrame:
     """
     space = Workspace(docs.sparkSession, "exact-dedup")
     source = with_row_number(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "row")
-    blocks = source.mapInArrow(_cut, "row long, doc_id long, digest binary, pos long, blocks long, block binary")
-    names = space.save(_name(space, blocks, ["block"]), "level")
+    blocks = source.mapInArrow(_cut, "row long, doc_id long, digest binary, pos long, blocks long, mark binary, block binary")
+    names = space.save(_name(space, blocks, ["mark", "block"], spread_by=["mark"]), "level")
     finished, level = [], 0
     while True:
         finished.append(names.where("blocks = 1").select("row", "doc_id", "digest", "name", F.lit(level).alias("level")))
