@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.graph import connected_components
@@ -27,7 +27,6 @@ from salescope.llm.words import Texts, mix, slices
 SHINGLE_WORDS = 5
 BANDS = 25
 BAND_ROWS = 5
-CENTERS_PER_ROUND = 8
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 2 * BANDS * BAND_ROWS, np.uint64)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -63,18 +62,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.diff(first) > 0
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
         other = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(1)), dtype=np.uint64)])
-        keys = sketch(hashes, first).reshape(len(full), BANDS, BAND_ROWS)
+        values = sketch(hashes, first)
+        keys = values.reshape(len(full), BANDS, BAND_ROWS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
         for k in range(BAND_ROWS):
             bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + keys[:, :, k])
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)),
-            pa.array(bands[full].ravel().view(np.int64)))
+        lists, marks = (
+            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(full * size)]).astype(np.int32)), pa.array(flat))
+            for size, flat in ((BANDS, bands[full].ravel().view(np.int64)), (BANDS * BAND_ROWS, values[full].ravel().astype(np.uint16).view(np.int16))))
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(first)),
              pa.array((sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
-             pa.array((other[first[1:]] - other[first[:-1]]).view(np.int64)), lists],
-            ["row", "doc_id", "n_shingles", "set_a", "set_b", "bands"])
+             pa.array((other[first[1:]] - other[first[:-1]]).view(np.int64)), lists, marks],
+            ["row", "doc_id", "n_shingles", "set_a", "set_b", "bands", "marks"])
 
 
 def _compare(percent: int):
@@ -93,10 +93,15 @@ def _compare(percent: int):
     return run
 
 
-def _verify(space: Workspace, pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("left_text"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("right_text"))
-    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
+def _verify(space: Workspace, pairs: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The linked ones of some pairs. Only pairs whose sketches leave a link possible are compared on full sets."""
+    size, share = BANDS * BAND_ROWS, percent / 100
+    least = size * share - 5 * (size * share * (1 - share)) ** 0.5
+    left, right = (marks.select(F.col("id").alias(i), F.col("marks").alias(f"{i}_marks")) for i in "ab")
+    equal = F.size(F.filter(F.zip_with("a_marks", "b_marks", lambda x, y: x == y), lambda same: same))
+    close = space.save(pairs.join(left, "a").join(right, "b").where(equal >= least).select("a", "b"), "pairs")
+    left, right = (texts.select(F.col("id").alias(i), F.col("text").alias(name)) for i, name in (("a", "left_text"), ("b", "right_text")))
+    rows = close.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
     return space.save(rows.mapInArrow(_compare(percent), "a long, b long"), "links")
 
 
@@ -112,17 +117,18 @@ def label_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     repeat a text are linked, also under one ``doc_id``; the first one read
     stays. A null ``doc_id`` counts as the largest. No rows give no rows.
 
-    Equal sets are one candidate. In each bucket all candidates are first
-    compared with the smallest; as long as a bucket holds several components,
-    candidates of the smaller ones are compared with all others in it. So the
-    work stays far below all pairs, yet no pair that could link components is
-    left out. A pair at the limit misses every band with probability below
-    4e-5 for 80 percent and 5e-7 for 85.
+    Equal sets are one candidate. Each candidate is first compared with the
+    smallest one that it shares a bucket with. As long as that finds links,
+    buckets that still hold several components are searched again: all their
+    candidates are compared with one of the largest component and one of the
+    others, drawn anew in each round. So the work follows the number of
+    candidates, not of pairs. A pair at the limit misses every band with
+    probability below 4e-5 for 80 percent and 5e-7 for 85.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     source = with_row_number(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "row")
     sets = space.save(source.mapInArrow(
-        _sketches, "row long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sets")
+        _sketches, "row long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks array<short>"), "sets")
     key = ["n_shingles", "set_a", "set_b"]
     classes = space.save(
         sets.where("n_shingles > 0").groupBy(*key)
@@ -132,28 +138,26 @@ def label_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     entries = leaders.select(F.explode("bands").alias("bucket"), F.col("row").alias("id"))
     shared = entries.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
     members = space.save(entries.join(shared.select("bucket", "center"), "bucket"), "members")
-    texts = space.save(
-        source.select(F.col("row").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi"), "texts")
+    candidates = members.select("id").distinct()
+    marks = space.save(leaders.select(F.col("row").alias("id"), "marks").join(candidates, "id", "left_semi"), "marks")
+    texts = space.save(source.select(F.col("row").alias("id"), "text").join(marks.select("id"), "id", "left_semi"), "texts")
     pairs = members.where("id <> center").groupBy("id").agg(F.min("center").alias("b")).withColumnRenamed("id", "a")
-    links = _verify(space, space.save(pairs, "pairs"), texts, percent)
-    members = members.select("bucket", "id", F.lit(False).alias("done"))
-    while True:
-        components = connected_components(space, links)
-        placed = members.join(components, "id", "left").select("bucket", "id", "done", F.coalesce("component", "id").alias("component"))
-        parts = placed.where("not done").groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-        placed = space.save(placed.join(largest.where("parts > 1"), "bucket"), "open")
-        if placed.isEmpty():
-            break
-        order = Window.partitionBy("bucket").orderBy("id")
-        centers = space.save(
-            placed.where("not done and component <> largest").withColumn("n", F.row_number().over(order))
-            .where(F.col("n") <= CENTERS_PER_ROUND).select("bucket", F.col("id").alias("center"), F.col("component").alias("own")), "centers")
-        pairs = (placed.join(centers, "bucket").where("component <> own")
-                 .select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct())
-        links = space.save(links.union(_verify(space, space.save(pairs, "pairs"), texts, percent)), "links")
-        used = centers.select("bucket", F.col("center").alias("id"), F.lit(True).alias("now"))
-        members = placed.join(used, ["bucket", "id"], "left").select("bucket", "id", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done"))
+    found = links = _verify(space, pairs, marks, texts, percent)
+    components, draw = connected_components(space, links), 0
+    while not found.isEmpty():
+        draw += 1
+        placed = space.save(members.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
+        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(draw))).alias("drawn"))
+        centers = parts.groupBy("bucket").agg(
+            F.max(F.struct("n", "component", "drawn")).alias("largest"), F.min(F.struct("n", F.xxhash64("component", F.lit(draw)), "drawn", "component")).alias("other"), F.count("*").alias("parts"))
+        centers = centers.where("parts > 1").select("bucket", F.explode(F.array(
+            F.struct(F.col("largest.drawn").alias("id"), F.col("largest.component").alias("component")),
+            F.struct(F.col("other.drawn").alias("id"), F.col("other.component").alias("component")))).alias("center"))
+        pairs = placed.join(centers, "bucket").where("component <> center.component").select(
+            F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct()
+        found = _verify(space, pairs, marks, texts, percent)
+        links = links.union(found)
+        components = connected_components(space, links) if not found.isEmpty() else components
     joined = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = joined.groupBy("component").agg(F.min("first").alias("first"))
     named = space.save(joined.join(groups, "component").select(*key, groups["first"]), "named")
