@@ -21,7 +21,7 @@ from salescope.llm.tables import Workspace, unused_name, with_row_number
 from salescope.llm.words import Texts, slices
 
 MAX_COPIES = 3
-ROUNDING_GROUP = 20_000
+ROUNDING_GROUP = 1000
 TOLERANCE = 1e-9
 
 

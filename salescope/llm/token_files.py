@@ -10,6 +10,7 @@ lists all blocks with their position, so any block is one range read.
 
 from __future__ import annotations
 
+import functools
 import json
 import uuid
 import zlib
@@ -31,18 +32,59 @@ from salescope.llm.words import slices
 
 BLOCK_IDS = 1 << 19
 
-_encoders: dict[str, PieceIds] = {}
+class _PieceEncoder:
+    """Ids of pieces without white space from a tokenizer that lower-cases and ends words with a suffix.
 
+    Case and closing punctuation are split off first, so fewer distinct words
+    are left. Plain Latin words are encoded many at a time, each ending with
+    the first token that has the suffix; all else is encoded by itself.
+    """
 
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        spec = json.loads(definition)
+        suffix = spec["model"].get("end_of_word_suffix")
+        lowers = "Lowercase" in json.dumps(spec["normalizer"])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and lowers and token.endswith(suffix)]] = True
+        self.words = PieceIds(self._encode_words)
+        self.pieces = PieceIds(self._encode_pieces if self.ends.any() else self._encode_alone)
+
+    def _encode_alone(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [flatten([e.ids for e in self.tokenizer.encode_batch(pieces[i : i + 1000], add_special_tokens=False)]) for i in range(0, len(pieces), 1000)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.concatenate([np.array(self.tokenizer.encode(" ".join(words[i : i + 200]), add_special_tokens=False).ids, np.int32) for i in range(0, len(words), 200)])
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        words = [p.rstrip(".,") for p in pieces]
+        plain = np.array([w.isalpha() and max(w) <= "\u00ff" for w in words], bool)
+        tails = [p[len(w) :] if ok else p for p, w, ok in zip(pieces, words, plain)]
+        first, sizes = self.words.lookup([w.lower() for w, ok in zip(words, plain) if ok]) if plain.any() else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        own = np.zeros(len(pieces), np.int64)
+        own[plain] = sizes
+        kinds = {tail: k for k, tail in enumerate(dict.fromkeys(tails))}
+        tail_ids, tail_sizes = self._encode_alone(list(kinds))
+        begin = np.concatenate([[0], np.cumsum(tail_sizes)])
+        kind = np.fromiter(map(kinds.__getitem__, tails), np.int64, len(tails))
+        more = tail_sizes[kind]
+        out = np.zeros(int(own.sum() + more.sum()), np.int32)
+        start = np.cumsum(own + more) - own - more
+        out[np.arange(own.sum()) + np.repeat(start - (np.cumsum(own) - own), own)] = first
+        within = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
+        out[within + np.repeat(start + own, more)] = tail_ids[within + np.repeat(begin[kind], more)]
+        return out, own + more
+
+
+@functools.lru_cache(maxsize=1)
 def _piece_encoder(definition: str) -> PieceIds:
-    """An encoder of pieces without white space; one per process, kept between tasks."""
-    if definition not in _encoders:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        _encoders.clear()
-        _encoders[definition] = PieceIds(lambda pieces: flatten([e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]))
-    return _encoders[definition]
+    """One encoder per process, kept between tasks."""
+    return _PieceEncoder(definition).pieces
 
 
 def _encode(definition, end_id: int):
@@ -193,6 +235,7 @@ def read_token_files(files: TokenFiles, checksums: bool = False) -> DataFrame:
     """
     spark = files.blocks.sparkSession
     code = spark.sparkContext.broadcast(files.lengths)
-    blocks = files.blocks.select("file", "position", "size", "start").repartition("file", "position")
+    blocks = files.blocks.select("file", "position", "size", "start").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "position")  # small rows, much work: not to be coalesced
     return blocks.mapInArrow(_read(files.folder, code, _crc32 if checksums else None),
                              f"doc_id long, start long, n_tokens long, ids {'long' if checksums else 'array<int>'}")

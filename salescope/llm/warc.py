@@ -239,7 +239,8 @@ def read_archive(archive: Archive, captures: DataFrame) -> DataFrame:
     parts = captures.sparkSession.sparkContext.broadcast(([e for e, _ in archive.parts], [n for _, n in archive.parts]))
     wanted = captures.mapInArrow(_entries, "row long, entry string").repartitionByRange("entry").sortWithinPartitions("entry")
     found = wanted.mapInArrow(_lookup(archive.folder, parts), "row long, file string, position long, size long")
-    ordered = found.repartitionByRange("file", "position").sortWithinPartitions("file", "position")
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small rows, much work: not to be coalesced
+    ordered = found.repartitionByRange(tasks, "file", "position").sortWithinPartitions("file", "position")
     return ordered.mapInArrow(_fetch(archive.folder), "row long, record_type string, first long, payload_bytes long, payload_digest string, html string")
 
 
