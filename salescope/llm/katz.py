@@ -28,7 +28,7 @@ from salescope.llm.words import Texts, mix, slices
 
 VOCABULARY = 1 << 18
 HOT_WORDS = 256
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 24 << 20
 LARGEST_DISCOUNTED = 5
 
 _END_HASH = np.uint64(0)
