@@ -22,11 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SQ = r"'(?:[^'\\]|\\.)*'"
-_DQ = r'"(?:[^"\\]|\\.)*"'
-_NUM = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# Possessive quantifiers never go back, so the matcher needs no stack frame per
+# character or item, and texts of any length are safe.
+_SQ = r"'(?:[^'\\]++|\\.)*+'"
+_DQ = r'"(?:[^"\\]++|\\.)*+"'
+_NUM = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 _ITEM = rf"(?:{_SQ}|{_DQ}|None|null|{_NUM})"
-_ITEMS = rf"{_ITEM}\s*(?:,\s*{_ITEM}\s*)*(?:,\s*)?"
+_ITEMS = rf"{_ITEM}\s*(?:,\s*{_ITEM}\s*)*+(?:,\s*)?"
 # A list literal, a parenthesised tuple (one item needs a comma) or a bare tuple.
 LIST_LITERAL = (
     rf"^(?:\[\s*(?:{_ITEMS})?\]"

@@ -14,8 +14,8 @@ quarantined with exactly one reason, the first that applies:
     ``event_ts`` is neither null/absent/empty text/0, a JSON number (epoch
     milliseconds) nor valid ISO-8601 date-time text;
 ``bad_number``
-    ``quantity`` is neither an integral number nor digit-only text, or a
-    price is neither a number nor numeric text.
+    ``quantity`` is neither an integral number nor digit-only text, or does
+    not fit 64 bits, or a price is neither a number nor numeric text.
 
 Parsing uses ``try_parse_json`` (a variant) so key order is irrelevant and
 escapes are decoded; everything stays in built-in expressions.
@@ -58,6 +58,8 @@ def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
     or changes the array. Top-level and payload fields are then read with
     one struct cast each. Works the same on a batch and on a micro-batch.
     """
+    # An object that repeats a key is still one object; its last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit(f",{_SENTINEL}]")))
     stage = messages.withColumn("_w", wrapped)
     w = F.col("_w")
@@ -78,6 +80,7 @@ def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
             F.schema_of_variant(fv).alias(f"{path.replace('.', '_')}_t"),
             F.try_variant_get(fv, "$", "string").alias(f"{path.replace('.', '_')}_s"),
             F.try_variant_get(fv, "$", "double").alias(f"{path.replace('.', '_')}_d"),
+            F.try_variant_get(fv, "$", "bigint").alias(f"{path.replace('.', '_')}_i"),
         ]
 
     stage = stage.select(
@@ -102,11 +105,12 @@ def classify_messages(messages: DataFrame, column: str = "data") -> DataFrame:
 
     def number_field(name: str, integral: bool) -> tuple[Column, Column]:
         present = F.col(f"_p.{name}").isNotNull()
-        ft, text, dbl = (F.col(f"_p_{name}_{k}") for k in ("t", "s", "d"))
+        ft, text, dbl, whole = (F.col(f"_p_{name}_{k}") for k in ("t", "s", "d", "i"))
         if integral:
-            ok_number = _is_number(ft) & (dbl == F.floor(dbl))
-            ok_text = (ft == "STRING") & text.rlike(r"^[0-9]+$")
-            value = F.when(ok_number, dbl.cast("bigint")).when(ok_text, text.try_cast("bigint"))
+            # Read as a 64-bit integer, because a double alters those above 2**53.
+            ok_number = _is_number(ft) & whole.isNotNull() & (dbl % 1 == 0)
+            ok_text = (ft == "STRING") & text.rlike(r"^[0-9]+$") & text.try_cast("bigint").isNotNull()
+            value = F.when(ok_number, whole).when(ok_text, text.try_cast("bigint"))
         else:
             ok_number = _is_number(ft)
             ok_text = (ft == "STRING") & text.rlike(_NUMERIC_TEXT)

@@ -24,8 +24,9 @@ def iso_text_to_timestamp(s: Column) -> Column:
 
 
 def epoch_millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds (possibly fractional) to an instant."""
-    return F.timestamp_micros(F.round(ms * F.lit(1000)).cast("bigint"))
+    """Epoch milliseconds (possibly fractional) to an instant; null outside the years 1 to 9999."""
+    inside = (ms >= F.lit(-62135596800000)) & (ms < F.lit(253402300800000))
+    return F.timestamp_micros(F.when(inside, F.round(ms * F.lit(1000))).try_cast("bigint"))
 
 
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"

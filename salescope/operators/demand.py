@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import broadcast_if_small
 
 
 def _as_date(value: str | dt.date) -> Column:
@@ -149,9 +148,7 @@ def game_day_features(
         .filter((F.col("snapshot_date") >= start_d) & (F.col("snapshot_date") <= end_d))
         .withColumnRenamed("snapshot_date", "day")
     )
-    tracked = broadcast_if_small(
-        days.select(game_key("appid").alias("game_id"), "appid").distinct(), bound=signals.select("appid")
-    )
+    tracked = days.select(game_key("appid").alias("game_id"), "appid").distinct()
     sales = (
         daily_purchases(curated)
         .join(tracked, "game_id")
@@ -224,8 +221,6 @@ def promotion_before_after(promotions: DataFrame, curated: DataFrame, span_days:
             F.sequence(F.to_date(F.col("starts_at") - span), F.to_date(F.col("starts_at") + span))
         ).alias("day"),
     )
-    # At most 2 * span_days + 1 days per promotion.
-    promo_days = broadcast_if_small(promo_days, bound=promotions, per_bound_row=2 * span_days + 1)
     sales = curated.filter(F.col("event_ts").isNotNull()).select(
         "game_id", F.to_date("event_ts").alias("day"), "event_ts", "total_price"
     )
@@ -271,7 +266,7 @@ def conversion_proxy(catalog: DataFrame, curated: DataFrame, start: str, end: st
 def bucket_demand(buckets: DataFrame, curated: DataFrame) -> DataFrame:
     """Daily purchases, units and revenue per popularity bucket, pooling sparse games."""
     daily = daily_purchases(curated)
-    keyed = broadcast_if_small(buckets.select(game_key("appid").alias("game_id"), "bucket"), bound=buckets)
+    keyed = buckets.select(game_key("appid").alias("game_id"), "bucket")
     joined = daily.join(keyed, "game_id")
     return joined.groupBy("day", "bucket").agg(
         F.count(F.lit(1)).alias("games"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions.lists import parse_list
 from salescope.functions.timeparse import monday_of_week
-from salescope.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 LABEL_COLUMNS = ["genres", "categories", "publishers"]
 
@@ -56,19 +55,16 @@ def catalog_labels(catalog: DataFrame, columns: list[str] | None = None) -> Data
 def enrich_purchases(
     curated: DataFrame,
     catalog: DataFrame,
-    broadcast_rows: int | None = None,
     labels: DataFrame | None = None,
 ) -> DataFrame:
     """Curated purchases with catalog name and labels; unmatched purchases kept.
 
     ``matched`` is true when some catalog row has the purchase's appid; the
-    catalog columns are null otherwise. The per-appid catalog side is
-    broadcast when its size is within ``broadcast_rows``. Pass precomputed
+    catalog columns are null otherwise. Spark chooses the join by the measured
+    size of the per-appid catalog side. Pass precomputed
     (for example cached) ``labels`` to reuse them across stream micro-batches.
     """
     labels = (catalog_labels(catalog) if labels is None else labels).withColumn("matched", F.lit(True))
-    # One label row per distinct appid: the catalog's row count bounds its size.
-    labels = broadcast_if_small(labels, broadcast_rows or DEFAULT_BROADCAST_ROWS, bound=catalog)
     joined = curated.join(labels, "game_id", "left")
     return joined.select(
         *[

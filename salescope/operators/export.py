@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +40,12 @@ def envelope(curated: DataFrame, source: str = "envelope_backfill") -> DataFrame
 
     ``total_price`` is ``unit_price * quantity`` rounded half away from zero
     to cents, reading ``unit_price`` as the decimal it prints as, so 2.675
-    gives 2.68 (binary doubles would give 2.67).
+    gives 2.68 (binary doubles would give 2.67). Prices beyond the decimal
+    range, infinite or not a number are multiplied as they are.
     """
-    price = F.col("unit_price").cast("string").cast("decimal(30,10)")
-    total = F.round(price * F.col("quantity").cast("decimal(20,0)"), 2).cast("double")
+    price = F.col("unit_price").cast("string").try_cast("decimal(30,10)")
+    exact = F.round(F.try_multiply(price, F.col("quantity").cast("decimal(20,0)")), 2).cast("double")
+    total = F.coalesce(exact, F.col("unit_price") * F.col("quantity"))
     payload = F.struct(
         F.lit("purchase").alias("type"),
         *[
@@ -81,8 +86,6 @@ def materialize_daily_rollup(curated: DataFrame, path: str, days: list[str] | No
     range that reaches the Parquet reader as a pushed filter) and replaces
     only their partitions; other days stay as they are.
     """
-    import datetime as dt
-
     rows = curated
     if days:
         first = min(dt.date.fromisoformat(d) for d in days)
@@ -92,4 +95,20 @@ def materialize_daily_rollup(curated: DataFrame, path: str, days: list[str] | No
             & (F.col("event_ts") < F.lit(f"{after} 00:00:00").cast("timestamp"))
             & F.to_date("event_ts").isin([F.to_date(F.lit(d)) for d in days])
         )
-    write_partitions(daily_rollup(rows), path, "event_date")
+    if not days:
+        write_partitions(daily_rollup(rows), path, "event_date")
+        return
+    spark = curated.sparkSession
+    name = "rollup_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} (game_id STRING, platform STRING, region STRING, purchases BIGINT, units BIGINT, "
+        f"revenue DOUBLE, event_date DATE) USING parquet PARTITIONED BY (event_date) LOCATION '{path}'"
+    )
+    daily_rollup(rows).createOrReplaceTempView(f"{name}_rows")
+    for day in days:  # a named day is replaced even if it has no purchases left
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (event_date = DATE'{day}') "
+            f"SELECT game_id, platform, region, purchases, units, revenue FROM {name}_rows WHERE event_date = DATE'{day}'"
+        )
+    spark.catalog.dropTempView(f"{name}_rows")
+    spark.sql(f"DROP TABLE {name}")  # external: the files stay

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import broadcast_if_small
 
 ID_COLUMNS = ("_file", "_row")
 _BUCKET_SHIFT = 48  # 2**16 hash buckets
@@ -87,7 +86,7 @@ def weighted_draws(
     if not total or n <= 0:
         return df.sparkSession.range(0).select(F.col("id").alias("draw"), F.lit(None).cast("bigint").alias(item))
     in_block = Window.partitionBy("_f", "_g").orderBy("_r")
-    placed = rows.join(broadcast_if_small(offsets), ["_f", "_g"]).withColumn(
+    placed = rows.join(offsets, ["_f", "_g"]).withColumn(
         "_hi", F.col("_off") + F.sum("_w").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_lo", F.coalesce(F.lag("_hi").over(in_block), F.col("_off")))
     bins = max(1, int(count))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions.messages import classify_messages, quarantined_rows
 from salescope.operators import export, quality
-from salescope.operators.joins import spread_for_cpu
 from salescope.operators.curated import curated_purchases
 from salescope.session import new_run_dir, use_utc
 from salescope.sources import landing, tables
@@ -18,7 +17,7 @@ BACKFILL_DAYS = ["2025-03-30", "2025-03-31"]
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.message_stream(spark, tables_dir, file_glob="purchase_messages.parquet")
+    return ingest.message_stream(spark, tables.stream_path(tables_dir, "purchase_messages"))
 
 
 def ingest_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages with raw text and reason, written to and read from the error table."""
     use_utc(spark)
     run = new_run_dir(spark, "quarantine")
-    bad = quarantined_rows(classify_messages(spread_for_cpu(tables.purchase_messages(spark, tables_dir))))
+    bad = quarantined_rows(classify_messages(tables.purchase_messages(spark, tables_dir)))
     ingest.write_quarantine(bad, f"{run}/quarantine", 0)
     return ingest.read_quarantine(spark, f"{run}/quarantine")
 
@@ -52,11 +51,11 @@ def backfill_landing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "backfill")
     land, quarantine = f"{run}/landing", f"{run}/quarantine"
-    messages = spread_for_cpu(tables.purchase_messages(spark, tables_dir))
+    messages = tables.purchase_messages(spark, tables_dir)
     landing.create_landing_table(spark, land)
     ingest.process_batch(messages, 0, land, quarantine)
     for _ in range(2):
-        ingest.backfill_days(spark, messages, BACKFILL_DAYS, land, quarantine, batch_id=-1)
+        ingest.backfill_days(spark, messages, BACKFILL_DAYS, land, batch_id=-1)
     days = [F.to_date(F.lit(d)) for d in BACKFILL_DAYS]
     return landing.read_landing(spark, land).filter(F.col("event_date").isin(days))
 
@@ -84,7 +83,7 @@ def landing_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return quality.ingest_health(classify_messages(spread_for_cpu(tables.purchase_messages(spark, tables_dir))))
+    return quality.ingest_health(classify_messages(tables.purchase_messages(spark, tables_dir)))
 
 
 def payload_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.functions.messages import classify_messages, quarantined_rows
 from salescope.operators import enrich, quality
+from salescope.operators.curated import curated_purchases
 from salescope.plans.dashboard import DASHBOARD_AS_OF
 from salescope.session import new_run_dir, use_utc
 from salescope.sources import tables
@@ -21,13 +22,13 @@ ONCE = {"availableNow": True}
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return live.event_stream(spark, tables_dir, file_glob="purchase_events.parquet")
+    return live.event_stream(spark, tables.stream_path(tables_dir, "purchase_events"))
 
 
 def _run_totals(spark: SparkSession, name: str, aggregated: DataFrame, keys: list[str]) -> DataFrame:
     run = new_run_dir(spark, name)
     live.start_keyed_totals(aggregated, f"{run}/totals", f"{run}/checkpoint", ONCE).awaitTermination()
-    return live.read_latest_totals(spark, f"{run}/totals", keys)
+    return live.read_latest_totals(spark, f"{run}/totals", keys, aggregated.schema)
 
 
 def live_minute_series_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_rolling_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    messages = ingest.message_stream(spark, tables_dir, file_glob="purchase_messages.parquet")
+    messages = ingest.message_stream(spark, tables.stream_path(tables_dir, "purchase_messages"))
     counts = quality.dead_letter_counts(quarantined_rows(classify_messages(messages)))
     out = _run_totals(spark, "dead-letters", counts, ["hour", "reason"])
     return out.select("hour", "reason", "messages")
@@ -66,7 +67,7 @@ def stream_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = tables.game_catalog(spark, tables_dir)
     # The static side is computed once and cached, not once per micro-batch.
     labels = enrich.catalog_labels(catalog).persist()
-    enriched = enrich.enrich_purchases(live.curated_stream(events), catalog, labels=labels)
+    enriched = enrich.enrich_purchases(curated_purchases(events), catalog, labels=labels)
     run = new_run_dir(spark, "enrich-stream")
     live.start_enriched_append(enriched, f"{run}/enriched", f"{run}/checkpoint", ONCE).awaitTermination()
     labels.unpersist()

@@ -15,6 +15,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path for streaming reads, whether the table is one file or a folder of files.
+
+    A streaming source takes a plain path for a folder; a pattern matches both.
+    """
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, with_row_id: bool = False) -> DataFrame:
     """Load table ``name``; ``with_row_id`` adds a stable ``(_file, _row)`` identity.
 

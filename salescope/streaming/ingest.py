@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.messages import classify_messages, landed_rows, quarantined_rows
-from salescope.operators.joins import spread_for_cpu
 from salescope.schemas import MESSAGE_SCHEMA
 from salescope.sources import landing
 
+QUARANTINE_COLUMNS = "message_id STRING, publish_time TIMESTAMP, delivery_attempt INT, raw STRING, reason STRING"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -36,7 +37,8 @@ def write_quarantine(bad: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("message_id", "publish_time", "delivery_attempt", "raw", "reason")
+    """The quarantine table, also when no message was ever rejected."""
+    return spark.read.schema(f"{QUARANTINE_COLUMNS}, batch_id BIGINT").parquet(path).select("message_id", "publish_time", "delivery_attempt", "raw", "reason")
 
 
 def process_batch(
@@ -47,7 +49,7 @@ def process_batch(
     transform: Transform | None = None,
 ) -> None:
     """Classify, optionally transform, and write one batch of messages."""
-    classified = classify_messages(spread_for_cpu(messages)).persist()
+    classified = classify_messages(messages).persist()
     try:
         good = landed_rows(classified)
         if transform is not None:
@@ -95,14 +97,16 @@ def backfill_days(
     messages: DataFrame,
     days: list[str],
     landing_path: str,
-    quarantine_path: str,
+    quarantine_path: str | None = None,
     batch_id: int = -1,
     transform: Transform | None = None,
 ) -> None:
     """Re-ingest the messages whose UTC event date is in ``days``, replacing those days.
 
-    Rejected messages are quarantined under ``batch_id`` as the stream does;
-    a rerun replaces the same partitions and so changes nothing.
+    The first ingest has quarantined the rejected messages already, so they
+    are not written again; ``quarantine_path`` may name a table for them when
+    the messages were never ingested. A rerun replaces the same partitions
+    and so changes nothing.
     """
     classified = classify_messages(messages).persist()
     try:
@@ -111,7 +115,8 @@ def backfill_days(
             good = transform(good)
         wanted = good.filter(F.col("event_date").isin([F.to_date(F.lit(d)) for d in days]))
         landing.replace_days(spark, wanted, landing_path, days, batch_id)
-        write_quarantine(quarantined_rows(classified), quarantine_path, batch_id)
+        if quarantine_path:
+            write_quarantine(quarantined_rows(classified), quarantine_path, batch_id)
     finally:
         classified.unpersist()
 

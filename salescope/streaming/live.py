@@ -24,8 +24,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salescope.operators.curated import as_timestamp, curated_purchases
+from salescope.operators.curated import as_timestamp
 from salescope.schemas import LANDING_SCHEMA
 from salescope.operators.live import VIEW_KEYS
 
@@ -39,9 +40,9 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
 
 
 def _write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ()) -> None:
-    # Aggregated rows are few; clustering them by the partition columns gives
-    # one file per partition and batch instead of one per task and partition.
-    clustered = batch.repartition(*partitions) if partitions else batch
+    # Rebalancing by the partition columns gives few files per partition and
+    # batch, and splits a partition that holds most of the batch over tasks.
+    clustered = batch.hint("rebalance", *partitions) if partitions else batch
     (
         clustered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -53,6 +54,9 @@ def _write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[s
 
 def start_keyed_totals(aggregated: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Run a streaming aggregate in update mode, writing changed keys per batch."""
+    # The table exists from the start, also if no row ever arrives.
+    empty = aggregated.sparkSession.createDataFrame([], aggregated.schema)
+    empty.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, batch_id, path)
@@ -61,9 +65,14 @@ def start_keyed_totals(aggregated: DataFrame, path: str, checkpoint: str, trigge
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
-def read_latest_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current totals: per key, the values written by the latest batch."""
-    df = spark.read.parquet(path)
+def read_latest_totals(spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Current totals: per key, the values written by the latest batch.
+
+    ``schema`` is that of the streamed aggregate; with it, a table without
+    rows reads as empty.
+    """
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])) if schema else spark.read
+    df = reader.parquet(path)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -127,15 +136,23 @@ def start_minute_partials(events: DataFrame, path: str, checkpoint: str, trigger
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
-def read_breakdowns(spark: SparkSession, path: str, as_of: str | dt.datetime, minutes: int = 60) -> DataFrame:
+def read_breakdowns(spark: SparkSession, path: str, as_of: str | dt.datetime, minutes: int = 60, events: DataFrame | None = None) -> DataFrame:
     """Last-hour ``(view, key, purchases, revenue)`` from minute partials.
 
-    Exact for a minute-aligned ``as_of``: the window then starts on a minute
-    boundary, so whole minutes are in or out. Partials are partitioned by
-    event day, so only the days the window touches are listed and read.
+    Partials are partitioned by event day, so only the days the window
+    touches are listed and read. When ``as_of`` lies within a minute, the
+    window begins within one too; the rows of that minute come from
+    ``events``, the landed purchases, which are then required.
     """
+    moment = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    if events is None and (moment.second or moment.microsecond):
+        raise ValueError("as_of is not a whole minute: pass the landed events for the window's first minute")
     cutoff = as_timestamp(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
     partials = spark.read.parquet(path).filter((F.col("day") >= F.to_date(cutoff)) & (F.col("minute") >= cutoff))
+    if events is not None:
+        next_minute = F.date_trunc("minute", cutoff) + F.expr("INTERVAL 1 MINUTE")
+        first = events.filter((F.col("event_ts") >= cutoff) & (F.col("event_ts") < next_minute) & (F.date_trunc("minute", cutoff) < cutoff))
+        partials = partials.select("view", "key", "purchases", "revenue").unionByName(minute_partials(first).select("view", "key", "purchases", "revenue"))
     return partials.groupBy("view", "key").agg(
         F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
@@ -147,11 +164,6 @@ def start_enriched_append(enriched: DataFrame, path: str, checkpoint: str, trigg
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(path)
 
 
-def curated_stream(events: DataFrame) -> DataFrame:
-    """The curated view of a landed event stream (the batch code, unchanged)."""
-    return curated_purchases(events)
-
-
 def compact_partials(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int = -1) -> None:
     """Merge the minute partials of ``days`` into one batch per day, sums unchanged.
 

@@ -2,7 +2,6 @@ from pyspark.sql import functions as F
 
 from salescope.operators import enrich
 from salescope.operators.curated import curated_purchases
-from salescope.operators.joins import broadcast_if_small, spread_for_cpu
 from tests.oracle import assert_rows_close
 
 
@@ -11,13 +10,6 @@ def _plan(spark, df):
     return df._jdf.queryExecution().explainString(mode)
 
 
-def test_broadcast_only_within_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in _plan(spark, spark.range(100).join(broadcast_if_small(small, 10), "id")).lower()
-    unhinted = spark.range(100).join(broadcast_if_small(small, 5), "id")
-    assert "ResolvedHint" not in unhinted._jdf.queryExecution().analyzed().toString()
-
-
 def test_enrichment_without_broadcast_matches(spark, odd):
     events = spark.read.parquet(f"{odd}/purchase_events.parquet")
     catalog = spark.read.parquet(f"{odd}/game_catalog.parquet")
@@ -28,7 +20,7 @@ def test_enrichment_without_broadcast_matches(spark, odd):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = enrich.enrich_purchases(skewed, catalog, broadcast_rows=1)
+        shuffled = enrich.enrich_purchases(skewed, catalog)
         assert "SortMergeJoin" in _plan(spark, shuffled) or "ShuffledHashJoin" in _plan(spark, shuffled)
         got = shuffled.collect()
     finally:
@@ -37,13 +29,3 @@ def test_enrichment_without_broadcast_matches(spark, odd):
     want = enrich.enrich_purchases(skewed, catalog).collect()
     assert len(got) == n + n // 2
     assert_rows_close(got, want)
-
-
-def test_spread_for_cpu_caps_fan_out(spark, odd):
-    one = spark.read.parquet(f"{odd}/purchase_messages.parquet").coalesce(1)
-    spread = spread_for_cpu(one, fan_out=3)
-    assert spread.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
-    assert spread.count() == one.count()
-    many = one.repartition(spark.sparkContext.defaultParallelism)
-    assert spread_for_cpu(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
-    assert spread.select(F.sum(F.length("data"))).first()[0] == one.select(F.sum(F.length("data"))).first()[0]
