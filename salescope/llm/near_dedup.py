@@ -28,7 +28,6 @@ SHINGLE_WORDS = 5
 BANDS = 25
 BAND_ROWS = 5
 
-_SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**64 - 1, 2 * BANDS * BAND_ROWS, np.uint64)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -37,8 +36,9 @@ def sketch(hashes: np.ndarray, first: np.ndarray, size: int = BANDS * BAND_ROWS)
     sets = len(first) - 1
     owner = np.repeat(np.arange(sets), np.diff(first))
     filled = np.full(sets * size, 2**64 - 1, np.uint64)
+    seeds = mix(np.arange(1, 2 * size + 1, dtype=np.uint64))
     for k in range(2 * size):
-        z = mix(hashes ^ _SEEDS[k])
+        z = mix(hashes ^ seeds[k])
         place = ((z >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).astype(np.int64) if k < size else k - size
         np.minimum.at(filled, owner * size + place, np.uint64(k << 32) | (z & _LOW))
         missing = (filled.reshape(sets, size) == 2**64 - 1).any(axis=1)

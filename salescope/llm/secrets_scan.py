@@ -25,6 +25,7 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 SAMPLE_TEXTS = 2000
 SAMPLE_STRINGS = 20_000
+PRIOR_WEIGHT = 5.0
 LEAST_RATIO = 0.5  # natural log, mean per transition
 
 
@@ -53,7 +54,8 @@ def _characters(value: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of every transition between two characters of ``ALPHABET``.
 
-    Counts start at one half. A transition's place is ``len(ALPHABET)`` times
+    Rare transitions lean on how often the second character follows any
+    other. A transition's place is ``len(ALPHABET)`` times
     that of its first character plus that of its second.
     """
     size = len(ALPHABET)
@@ -62,11 +64,15 @@ def train(samples: DataFrame) -> list[float]:
         F.expr("slice(c, 1, greatest(size(c) - 1, 0))").alias("a"), F.expr("slice(c, 2, greatest(size(c) - 1, 0))").alias("b"))).alias("p"))
     places = pairs.select("random", F.instr(F.lit(ALPHABET), F.col("p.a")).alias("a"), F.instr(F.lit(ALPHABET), F.col("p.b")).alias("b"))
     counts = {(r["random"], r["a"] - 1, r["b"] - 1): r["count"] for r in places.where("a > 0 and b > 0").groupBy("random", "a", "b").count().collect()}
+    after: dict[bool, list[float]] = {}  # how often each character follows any other
+    for label in (True, False):
+        ways = [sum(counts.get((label, a, b), 0) for a in range(size)) + 0.5 for b in range(size)]
+        after[label] = [n / sum(ways) for n in ways]
     ratios = []
     for a in range(size):
-        totals = {label: sum(counts.get((label, a, b), 0) + 0.5 for b in range(size)) for label in (True, False)}
+        totals = {label: sum(counts.get((label, a, b), 0) for b in range(size)) for label in (True, False)}
         for b in range(size):
-            random, name = ((counts.get((label, a, b), 0) + 0.5) / totals[label] for label in (True, False))
+            random, name = ((counts.get((label, a, b), 0) + PRIOR_WEIGHT * after[label][b]) / (totals[label] + PRIOR_WEIGHT) for label in (True, False))
             ratios.append(round(math.log(random / name), 3))
     return ratios
 
