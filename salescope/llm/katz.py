@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import Workspace, with_row_number
+from salescope.llm.tables import Workspace, few_rows_per_batch, with_row_number
 from salescope.llm.words import Texts, mix, slices
 
 VOCABULARY = 1 << 18
 HOT_WORDS = 256
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 LARGEST_DISCOUNTED = 5
 
 _END_HASH = np.uint64(0)
@@ -320,7 +320,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     asked = space.save(source.select("row", "text", "train").mapInArrow(_ask(fixed), _REQUEST), "requests")
     word_sums = asked.where("kind = 'word'").groupBy("bucket").applyInArrow(
         _answer_words(fixed, seen_mass), "row long, base double, known double, score double")
-    pairs = space.save(asked.where("kind = 'pair'").groupBy("bucket").applyInArrow(_count_pairs, _REQUEST), "pairs")
+    with few_rows_per_batch(spark):
+        word_sums = space.save(word_sums, "word-sums")
+        pairs = space.save(asked.where("kind = 'pair'").groupBy("bucket").applyInArrow(_count_pairs, _REQUEST), "pairs")
     hot = np.zeros((FIRST_WORD + HOT_WORDS) ** 2, np.int64)
     known = asked.where("kind = 'hot'").select("keys", "counts").mapInArrow(_unpacked, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     hot[known["key"].to_numpy()] = known["n"].to_numpy()
@@ -345,7 +347,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                     scale=np.where(full, 1 / np.where(full, mass, 1.0), 1.0))
     fixed = spark.sparkContext.broadcast(model)
 
-    pair_sums = pairs.where("kind = 'pair'").mapInArrow(_answer_pairs(fixed), "row long, base double, known double, score double")
+    with few_rows_per_batch(spark):
+        pair_sums = space.save(pairs.where("kind = 'pair'").mapInArrow(
+            _answer_pairs(fixed), "row long, base double, known double, score double"), "pair-sums")
     local = source.mapInArrow(_score_locally(fixed), "row long, doc_id long, train boolean, n_tokens long, base double, known double, score double")
     sums = word_sums.unionByName(pair_sums).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("base", "known", "score")))
     add = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("base", "known", "score")}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +46,15 @@ def with_row_number(df: DataFrame, name: str) -> DataFrame:
     files (or another fixed order): then a repeated read gives equal numbers.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+@contextlib.contextmanager
+def few_rows_per_batch(spark: SparkSession, rows: int = 16) -> Iterator[None]:
+    """Send tables with large binary values to Python in small batches while actions run inside."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -98,7 +98,7 @@ class Texts:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about 4 MB of text (one row at least), nulls made empty."""
+    """Cut a batch into runs of rows of about 2 MB of text (one row at least), nulls made empty."""
     at = batch.schema.get_field_index(column)
     text = batch.column(at).fill_null("")
     batch = batch.set_column(at, column, text)
