@@ -205,7 +205,8 @@ def binary_metrics(scored: DataFrame, threshold: float = 2.0) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(pos).alias("positives"),
         F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"), F.count_if(~pred & pos).alias("fn"),
     )
-    per_score = scored.groupBy("z").agg(F.count_if(pos).alias("p"), F.count_if(~pos).alias("n"))
+    # Sums in another order differ in the last digits; such scores are ties.
+    per_score = scored.groupBy(F.round("z", 12).alias("z")).agg(F.count_if(pos).alias("p"), F.count_if(~pos).alias("n"))
     below = F.sum("n").over(Window.orderBy("z").rowsBetween(Window.unboundedPreceding, -1))
     auc_parts = per_score.select((F.col("p") * (F.coalesce(below, F.lit(0)) + F.col("n") / 2.0)).alias("w"), "p", "n")
     auc = auc_parts.agg(F.sum("w").alias("w"), F.sum("p").alias("P"), F.sum("n").alias("N"))

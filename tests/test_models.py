@@ -108,8 +108,8 @@ def test_spike_metrics_brute_force(spark, request, folder):
     tp = sum(1 for y, z in pairs if y == 1 and z > 2)
     fp = sum(1 for y, z in pairs if y == 0 and z > 2)
     fn = sum(1 for y, z in pairs if y == 1 and not z > 2)
-    pos = [z for y, z in pairs if y == 1]
-    neg = [z for y, z in pairs if y == 0]
+    pos = [round(z, 12) for y, z in pairs if y == 1]
+    neg = [round(z, 12) for y, z in pairs if y == 0]
     auc = (sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))) if pos and neg else None
     prec = tp / (tp + fp) if tp + fp else None
     rec = tp / (tp + fn) if tp + fn else None
