@@ -225,6 +225,28 @@ def archive_snapshot(catalog: DataFrame, path: str, snapshot_date: str) -> None:
     )
 
 
+def snapshot_changes(history: DataFrame, old: str, new: str) -> DataFrame:
+    """Price and discount changes between the snapshots of two dates, with games added and removed.
+
+    A game scraped several times for a snapshot counts with its maximum price
+    and maximum discount, NaN ignored. Games without a difference are left
+    out; null differs from any value. Both snapshots are read in one pass.
+    """
+    dates = {"old": F.to_date(F.lit(old)), "new": F.to_date(F.lit(new))}
+    price = F.when(~F.isnan("price"), F.col("price"))
+    sides = []
+    for side, date in dates.items():
+        here = F.col("snapshot_date") == date
+        sides += [F.count_if(here).alias(f"in_{side}"), F.max(F.when(here, price)).alias(f"{side}_price"),
+                  F.max(F.when(here, F.col("discount"))).alias(f"{side}_discount")]
+    games = history.filter(F.col("snapshot_date").isin(*dates.values())).groupBy("appid").agg(*sides)
+    same = F.col("old_price").eqNullSafe(F.col("new_price")) & F.col("old_discount").eqNullSafe(F.col("new_discount"))
+    change = F.when(F.col("in_old") == 0, "added").when(F.col("in_new") == 0, "removed").when(~same, "changed")
+    return games.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        "appid", "change", "old_price", "new_price", (F.col("new_price") - F.col("old_price")).alias("price_change"),
+        "old_discount", "new_discount", (F.col("new_discount") - F.col("old_discount")).alias("discount_change"))
+
+
 def read_snapshot(spark, path: str, snapshot_date: str) -> DataFrame:
     """One snapshot of the catalog history (partition pruning on ``snapshot_date``)."""
     return spark.read.parquet(path).filter(F.col("snapshot_date") == F.to_date(F.lit(snapshot_date)))

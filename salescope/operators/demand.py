@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.timeparse import monday_of_week
 
 
 def _as_date(value: str | dt.date) -> Column:
@@ -100,6 +101,15 @@ def daily_purchases(curated: DataFrame) -> DataFrame:
     )
 
 
+def between_days(curated: DataFrame, first: dt.date | str | None, last: dt.date | str | None) -> DataFrame:
+    """Purchases on the UTC days from ``first`` to ``last``; none if a bound is null.
+
+    The bounds are literals on ``event_ts``, so the scan skips other days.
+    """
+    start, end = (F.lit(None if d is None else str(d)).cast("date") for d in (first, last))
+    return curated.filter((F.col("event_ts") >= start.cast("timestamp")) & (F.col("event_ts") < F.date_add(end, 1).cast("timestamp")))
+
+
 def interest_spikes(stats: DataFrame, daily: DataFrame, sigmas: float = 2.0, horizon: int = 2) -> DataFrame:
     """Days when peak users exceed the trailing mean by ``sigmas`` trailing sds.
 
@@ -150,17 +160,14 @@ def game_day_features(
     )
     tracked = days.select(game_key("appid").alias("game_id"), "appid").distinct()
     sales = (
-        daily_purchases(curated)
+        daily_purchases(between_days(curated, start, end))
         .join(tracked, "game_id")
-        .filter(F.col("day") >= start_d)
         .select("appid", "day", F.coalesce("units", F.lit(0)).alias("units"), "purchases")
     )
-    # One row per game and calendar day that is a game-day or has sales.
-    series = days.select("appid", "day").unionByName(sales.select("appid", "day")).distinct()
-    series = series.join(sales, ["appid", "day"], "left").select(
-        "appid", "day", F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
-    )
+    # One row per game and calendar day that is a game-day (0 without sales) or has sales.
+    nothing = F.lit(0).cast("bigint")
+    series = days.select("appid", "day", nothing.alias("units"), nothing.alias("purchases")).unionByName(sales)
+    series = series.groupBy("appid", "day").agg(F.sum("units").alias("units"), F.sum("purchases").alias("purchases"))
     day_num = F.datediff(F.col("day"), start_d)
     by_game = Window.partitionBy("appid").orderBy(day_num)
     prev_1d = F.sum("units").over(by_game.rangeBetween(-1, -1))
@@ -192,7 +199,7 @@ def discount_uplift(
         .groupBy("appid", "snapshot_date").agg(F.max("discount").alias("discount"))
         .select("appid", game_key("appid").alias("game_id"), F.col("snapshot_date").alias("day"), "discount")
     )
-    units = daily_purchases(curated).select("game_id", "day", "units")
+    units = daily_purchases(between_days(curated, start, end)).select("game_id", "day", "units")
     per_day = days.join(units, ["game_id", "day"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
     disc, base = F.col("discount") > 0, F.col("discount") == 0
     out = per_day.groupBy("appid").agg(
@@ -221,7 +228,9 @@ def promotion_before_after(promotions: DataFrame, curated: DataFrame, span_days:
             F.sequence(F.to_date(F.col("starts_at") - span), F.to_date(F.col("starts_at") + span))
         ).alias("day"),
     )
-    sales = curated.filter(F.col("event_ts").isNotNull()).select(
+    days = promotions.agg(
+        F.to_date(F.min("starts_at") - span).alias("first"), F.to_date(F.max("starts_at") + span).alias("last")).first()
+    sales = between_days(curated, days["first"], days["last"]).select(
         "game_id", F.to_date("event_ts").alias("day"), "event_ts", "total_price"
     )
     matched = sales.join(promo_days, ["game_id", "day"])
@@ -245,6 +254,52 @@ def promotion_before_after(promotions: DataFrame, curated: DataFrame, span_days:
     )
 
 
+def signal_context(curated: DataFrame, signals: DataFrame) -> DataFrame:
+    """Each purchase with the signals that its game showed at the time.
+
+    These are the game's latest snapshot up to the purchase's UTC day, however
+    old: the day's maxima, with -1 in the review columns read as null. They are
+    null for purchases without a game, a timestamp or such a snapshot.
+
+    The as-of search runs once per game and selling day, not per purchase, and
+    purchases then meet it by equality, so a hot game's rows can be split.
+    """
+    known = signals.groupBy(game_key("appid").alias("game_id"), F.col("snapshot_date").alias("day")).agg(
+        F.max(F.when(~F.isnan("price"), F.col("price"))).alias("shown_price"),
+        F.max("discount").alias("discount"),
+        F.max("peak_ccu").alias("peak_ccu"),
+        F.max(not_sentinel("num_reviews_recent")).alias("num_reviews_recent"),
+        F.max(not_sentinel("pct_pos_recent")).alias("pct_pos_recent"),
+    )
+    shown = ["signal_date", "shown_price", "discount", "peak_ccu", "num_reviews_recent", "pct_pos_recent"]
+    known = known.withColumn("signal_date", F.col("day")).select("game_id", "day", F.struct(*shown).alias("shown"))
+    sales = curated.select("event_id", "event_ts", "game_id", "quantity", "total_price", F.to_date("event_ts").alias("day"))
+    asked = sales.select("game_id", "day").dropna().distinct()
+    days = asked.unionByName(known, allowMissingColumns=True).groupBy("game_id", "day").agg(F.first("shown", ignorenulls=True).alias("shown"))
+    latest = F.last("shown", ignorenulls=True).over(Window.partitionBy("game_id").orderBy("day"))
+    return sales.join(days.select("game_id", "day", latest.alias("shown")), ["game_id", "day"], "left").select(
+        "event_id", "event_ts", "game_id", "quantity", "total_price", "shown.*")
+
+
+def buyer_retention(curated: DataFrame) -> DataFrame:
+    """Weekly cohorts of first-time buyers: who buys again in later weeks, and what they spend.
+
+    A buyer belongs to the ISO week (UTC) of their first purchase. There is one
+    row per cohort and later week in which one of its buyers purchased.
+    """
+    weekly = (
+        curated.filter(F.col("event_ts").isNotNull() & F.col("buyer_id").isNotNull())
+        .groupBy("buyer_id", monday_of_week(F.col("event_ts")).alias("week"))
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+    placed = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("buyer_id")))
+    cells = placed.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("buyers"), F.sum("revenue").alias("revenue"))
+    first_week = F.when(F.col("week") == F.col("cohort_week"), F.col("buyers"))
+    return cells.withColumn("cohort_size", F.max(first_week).over(Window.partitionBy("cohort_week"))).select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "buyers", "cohort_size",
+        (F.col("buyers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
 def conversion_proxy(catalog: DataFrame, curated: DataFrame, start: str, end: str) -> DataFrame:
     """Each game's purchases in ``[start, end)`` relative to recent reviews and peak users."""
     sales = (

@@ -50,15 +50,31 @@ def save_model(spark, model: PipelineModel, path: str, features: list[str]) -> N
     write_feature_list(spark, path, features)
 
 
-def fit_demand_model(train: DataFrame, features: list[str] = FORECAST_FEATURES, seed: int = 42) -> PipelineModel:
-    """Gradient-boosted trees with absolute loss on next-day units."""
+def fixed_layout(train: DataFrame, partitions: int) -> DataFrame:
+    """The same game-days in the same partitions and order, however the input was split.
+
+    Tree training samples candidate splits per partition, so its result would
+    otherwise change with the session's partition count.
+    """
+    return train.repartition(partitions, "appid", "day").sortWithinPartitions("appid", "day")
+
+
+def fit_demand_model(
+    train: DataFrame, features: list[str] = FORECAST_FEATURES, seed: int = 42, partitions: int = 8
+) -> PipelineModel:
+    """Gradient-boosted trees with absolute loss on next-day units.
+
+    ``partitions`` is the parallelism of the training; give a large cluster
+    more. Equal values give equal models.
+    """
     data = prepare_features(train.filter(F.col("target_units_next_1d").isNotNull()), features)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTRegressor(labelCol="target_units_next_1d", featuresCol="features", lossType="absolute",
                      maxIter=40, maxDepth=4, stepSize=0.1, seed=seed),
     ])
-    return pipeline.fit(data.withColumn("target_units_next_1d", F.col("target_units_next_1d").cast("double")))
+    data = data.withColumn("target_units_next_1d", F.col("target_units_next_1d").cast("double"))
+    return pipeline.fit(fixed_layout(data, partitions))
 
 
 def forecast(model: PipelineModel, rows: DataFrame, features: list[str] = FORECAST_FEATURES) -> DataFrame:
@@ -81,13 +97,16 @@ def spike_features(game_days: DataFrame, stats: DataFrame) -> DataFrame:
     return game_days.join(peaks, ["appid", "day"], "left")
 
 
-def fit_spike_model(train: DataFrame, features: list[str] = SPIKE_FEATURES, seed: int = 42) -> PipelineModel:
+def fit_spike_model(
+    train: DataFrame, features: list[str] = SPIKE_FEATURES, seed: int = 42, partitions: int = 8
+) -> PipelineModel:
+    """Gradient-boosted trees on analyst labels; ``partitions`` as in ``fit_demand_model``."""
     data = prepare_features(train, features).withColumn("label", F.col("label").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3, stepSize=0.1, seed=seed),
     ])
-    return pipeline.fit(data)
+    return pipeline.fit(fixed_layout(data, partitions))
 
 
 def score_spikes(model: PipelineModel, rows: DataFrame, features: list[str] = SPIKE_FEATURES) -> DataFrame:

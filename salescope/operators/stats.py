@@ -128,21 +128,18 @@ def drift_report(
     smoothed: ``(count + 0.5) / (rows + bins * 0.5)``.
     """
     spark = curated.sparkSession
-    periods = curated.select(
+    periods = curated.filter(_period(*baseline) | _period(*current)).select(
         F.when(_period(*baseline), "base").when(_period(*current), "cur").alias("period"),
         *[F.col(m).cast("double").alias(m) for m in metrics],
-    ).filter(F.col("period").isNotNull())
+    )
     long = periods.select(
         "period", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("x")) for m in metrics])).alias("v")
     ).select("period", "v.metric", "v.x").filter(F.col("x").isNotNull() & ~F.isnan("x"))
     # One pass over purchases: counts per distinct value (money in cents and
     # unit counts have few distinct values); ranges and bins come from them.
     values = long.groupBy("metric", "period", "x").agg(F.count(F.lit(1)).alias("k"))
-    per_metric = Window.partitionBy("metric")
-    base_x = F.when(F.col("period") == "base", F.col("x"))
-    ranged = values.select(
-        "*", F.min(base_x).over(per_metric).alias("lo0"), F.max(base_x).over(per_metric).alias("hi0")
-    ).filter(F.col("lo0").isNotNull())
+    ranges = values.filter(F.col("period") == "base").groupBy("metric").agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
+    ranged = values.join(F.broadcast(ranges), "metric")  # one row per metric
     constant = F.col("lo0") == F.col("hi0")
     lo = F.when(constant, F.col("lo0") - 0.5).otherwise(F.col("lo0"))
     hi = F.when(constant, F.col("hi0") + 0.5).otherwise(F.col("hi0"))

@@ -10,6 +10,7 @@ from salescope.session import use_utc
 from salescope.sources import tables
 
 RELEASE_AS_OF = "2025-03-31"
+COMPARED_SNAPSHOTS = ("2025-03-03", "2025-03-31")
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,6 +18,25 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.game_catalog(spark, tables_dir)
 
 
+def catalog_history_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and discount changes, added and removed games between two archived snapshots."""
+    return cat.snapshot_changes(tables.catalog_history(spark, tables_dir), *COMPARED_SNAPSHOTS)
+
+
+CATALOG_HISTORY_DIFF_SQL = """
+WITH g AS (
+  SELECT snapshot_date, appid, max(price) FILTER (WHERE NOT isnan(price)) AS price, max(discount) AS discount
+  FROM catalog_history GROUP BY 1, 2
+), o AS (SELECT * FROM g WHERE snapshot_date = DATE '2025-03-03'), n AS (SELECT * FROM g WHERE snapshot_date = DATE '2025-03-31')
+SELECT coalesce(o.appid, n.appid) AS appid,
+       CASE WHEN o.appid IS NULL THEN 'added' WHEN n.appid IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.price AS old_price, n.price AS new_price, n.price - o.price AS price_change,
+       o.discount AS old_discount, n.discount AS new_discount, n.discount - o.discount AS discount_change
+FROM o FULL JOIN n ON o.appid = n.appid
+WHERE o.appid IS NULL OR n.appid IS NULL OR o.price IS DISTINCT FROM n.price OR o.discount IS DISTINCT FROM n.discount
+"""
+
+
 def parse_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.parse_list_columns(_catalog(spark, tables_dir))
 

@@ -96,7 +96,10 @@ def discount_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interest_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = demand.peak_statistics(tables.catalog_signals(spark, tables_dir))
-    return demand.interest_spikes(stats, demand.daily_purchases(_curated(spark, tables_dir)))
+    days = tables.catalog_signals(spark, tables_dir).agg(
+        F.date_sub(F.min("snapshot_date"), 2).alias("first"), F.date_add(F.max("snapshot_date"), 2).alias("last")).first()
+    nearby = demand.between_days(_curated(spark, tables_dir), days["first"], days["last"])
+    return demand.interest_spikes(stats, demand.daily_purchases(nearby))
 
 
 def game_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +117,45 @@ def promotion_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.promotion_before_after(tables.promotions(spark, tables_dir), curated, 7)
 
 
+def purchase_signal_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase with the price, discount and interest its game showed at the time."""
+    return demand.signal_context(_curated(spark, tables_dir), tables.catalog_signals(spark, tables_dir))
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of first-time buyers and their purchases in later weeks."""
+    return demand.buyer_retention(_curated(spark, tables_dir))
+
+
 # DuckDB statements stating what the jobs above return.
 
+PURCHASE_SIGNAL_CONTEXT_SQL = """
+WITH s AS (
+  SELECT CAST(appid AS VARCHAR) AS game_id, snapshot_date AS signal_date,
+         max(price) FILTER (WHERE NOT isnan(price)) AS shown_price, max(discount) AS discount, max(peak_ccu) AS peak_ccu,
+         max(nullif(num_reviews_recent, -1)) AS num_reviews_recent, max(nullif(pct_pos_recent, -1)) AS pct_pos_recent
+  FROM catalog_signals GROUP BY 1, 2
+), e AS (
+  SELECT event_id, event_ts, payload.game_id AS game_id, payload.quantity AS quantity, payload.total_price AS total_price,
+         CAST(event_ts AS DATE) AS day
+  FROM purchase_events
+)
+SELECT e.event_id, e.event_ts, e.game_id, e.quantity, e.total_price, s.signal_date, s.shown_price, s.discount, s.peak_ccu,
+       s.num_reviews_recent, s.pct_pos_recent
+FROM e ASOF LEFT JOIN s ON e.game_id = s.game_id AND e.day >= s.signal_date
+"""
+
+BUYER_RETENTION_SQL = """
+WITH p AS (
+  SELECT entity_id AS buyer, CAST(date_trunc('week', event_ts) AS DATE) AS week, payload.total_price AS total_price
+  FROM purchase_events WHERE event_ts IS NOT NULL AND entity_id IS NOT NULL
+), c AS (SELECT buyer, min(week) AS cohort_week FROM p GROUP BY 1),
+n AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(DISTINCT buyer) AS buyers, cohort_size,
+       count(DISTINCT buyer) / cohort_size AS retention, sum(total_price) AS revenue
+FROM p JOIN c USING (buyer) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+"""
+
 _CURATED = """curated AS (
   SELECT event_ts, CAST(event_ts AS DATE) AS day, payload.game_id AS game_id, payload.quantity AS quantity,
          payload.total_price AS total_price, payload.unit_price AS unit_price

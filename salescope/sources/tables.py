@@ -52,6 +52,11 @@ def catalog_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "catalog_signals")
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived catalog snapshots, several dates in one table."""
+    return read_table(spark, tables_dir, "catalog_history")
+
+
 def purchase_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "purchase_messages")
 

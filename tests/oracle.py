@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["game_catalog", "catalog_signals", "purchase_events", "purchase_messages", "promotions", "spike_labels"]
+TABLES = ["game_catalog", "catalog_signals", "purchase_events", "purchase_messages", "promotions", "spike_labels", "catalog_history"]
 
 
 def duck_rows(tables_dir: str, sql: str):

@@ -181,3 +181,17 @@ def test_spike_classifier_auc(spark, sf001):
         auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
         assert auc >= 0.75
     assert all(r.day >= dt.date(2025, 3, 16) for r in scored)
+
+
+def test_models_do_not_depend_on_partition_count(spark):
+    """Over 10,000 made-up game-days, so that candidate splits are sampled."""
+    days = spark.range(12_000).select(
+        (F.col("id") % 400).alias("appid"), F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") / 400).cast("int")).alias("day"),
+        *[(F.xxhash64("id", F.lit(c)) % 1000).alias(c) for c in models.FORECAST_FEATURES if c != "day_of_week"],
+    ).withColumn("target_units_next_1d", F.abs(F.col("units")) + F.abs("purchases"))
+
+    def predictions(parts):
+        model = models.fit_demand_model(days.repartition(parts))
+        return sorted(map(tuple, models.forecast(model, days.where("appid < 40")).collect()))
+
+    assert predictions(5) == predictions(8)

@@ -1,6 +1,6 @@
 import pytest
 
-from salescope.plans import sales
+from salescope.plans import catalog, sales
 from tests.oracle import assert_matches
 
 SQL_CASES = [
@@ -10,6 +10,9 @@ SQL_CASES = [
     (sales.game_day_features, sales.GAME_DAY_FEATURES_SQL),
     (sales.discount_uplift, sales.DISCOUNT_UPLIFT_SQL),
     (sales.promotion_before_after, sales.PROMOTION_BEFORE_AFTER_SQL),
+    (sales.purchase_signal_context, sales.PURCHASE_SIGNAL_CONTEXT_SQL),
+    (sales.buyer_retention, sales.BUYER_RETENTION_SQL),
+    (catalog.catalog_history_diff, catalog.CATALOG_HISTORY_DIFF_SQL),
     (sales.conversion_proxy, sales.CONVERSION_PROXY_SQL),
     (sales.popularity_bucket_demand, sales.POPULARITY_BUCKET_DEMAND_SQL),
 ]
