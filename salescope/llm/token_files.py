@@ -11,6 +11,7 @@ lists all blocks with their position, so any block is one range read.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import uuid
 import zlib
@@ -32,6 +33,7 @@ from salescope.llm.words import slices
 
 BLOCK_IDS = 1 << 19
 
+
 class _PieceEncoder:
     """Ids of pieces without white space from a tokenizer that lower-cases and ends words with a suffix.
 
@@ -51,7 +53,8 @@ class _PieceEncoder:
         self.ends = np.zeros(1 + max(vocabulary.values()), bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and lowers and token.endswith(suffix)]] = True
         self.words = PieceIds(self._encode_words)
-        self.pieces = PieceIds(self._encode_pieces if self.ends.any() else self._encode_alone)
+        encode = self._encode_pieces if self.ends.any() else self._encode_alone
+        self.pieces = PieceIds(lambda pieces: encode([p.decode() for p in pieces]))  # looked up as UTF-8
 
     def _encode_alone(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = [flatten([e.ids for e in self.tokenizer.encode_batch(pieces[i : i + 1000], add_special_tokens=False)]) for i in range(0, len(pieces), 1000)]
@@ -94,7 +97,7 @@ def _encode(definition, end_id: int):
         encoder = _piece_encoder(definition.value)
         for batch in (part for whole in batches for part in slices(whole)):
             pieces = [t.encode().split() for t in batch.column("text").to_pylist()]
-            ids, sizes = encoder.lookup([p.decode() for text in pieces for p in text])
+            ids, sizes = encoder.lookup(list(itertools.chain.from_iterable(pieces)))
             ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([len(p) for p in pieces])]
             ids = np.insert(ids, ends, end_id)
             ends = ends + np.arange(1, len(ends) + 1)
