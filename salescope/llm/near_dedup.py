@@ -9,6 +9,8 @@ with a probability equal to their Jaccard similarity.
 
 Documents that agree in a whole band of coordinates are candidates. Candidate
 pairs are compared on their full sets, and links join documents to components.
+Buckets of candidates that first links leave in several components are cut
+into blocks of bounded size, and each pair of blocks is searched completely.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.graph import connected_components
-from salescope.llm.tables import Workspace, unused_name, with_row_number
+from salescope.llm.tables import Workspace, few_rows_per_batch, unused_name, with_row_number
 from salescope.llm.words import Texts, mix, slices
 
 SHINGLE_WORDS = 5
 BANDS = 25
 BAND_ROWS = 5
+BLOCK_SETS = 512
+BLOCK_SHINGLES = 1 << 21
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -93,18 +97,118 @@ def _compare(percent: int):
     return run
 
 
+def _least_equal(percent: int) -> float:
+    """Linked sets agree in fewer coordinates only at five standard deviations."""
+    size, share = BANDS * BAND_ROWS, percent / 100
+    return size * share - 5 * (size * share * (1 - share)) ** 0.5
+
+
 def _verify(space: Workspace, pairs: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The linked ones of some pairs. Only pairs whose sketches leave a link possible are compared on full sets."""
-    size, share = BANDS * BAND_ROWS, percent / 100
-    least = size * share - 5 * (size * share * (1 - share)) ** 0.5
     left, right = (marks.select(F.col("id").alias(i), F.col("marks").alias(f"{i}_marks")) for i in "ab")
     equal = F.size(F.filter(F.zip_with("a_marks", "b_marks", lambda x, y: x == y), lambda same: same))
-    close = space.save(pairs.join(left, "a").join(right, "b").where(equal >= least).select("a", "b"), "pairs")
+    close = space.save(pairs.join(left, "a").join(right, "b").where(equal >= _least_equal(percent)).select("a", "b"), "pairs")
     left, right = (texts.select(F.col("id").alias(i), F.col("text").alias(name)) for i, name in (("a", "left_text"), ("b", "right_text")))
     rows = close.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
     return space.save(rows.mapInArrow(_compare(percent), "a long, b long"), "links")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, which stand together but may be cut by batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        blocks = batch.column("block").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+        for begin, end in zip(edges[:-1], edges[1:]):
+            if held and begin < end and held[0].column("block")[0].as_py() != blocks[begin]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if begin < end:
+                held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _close_pairs(block: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs in different components whose sketches leave a link possible, the most alike first.
+
+    A pair that shares several buckets belongs to the first of them. Where two
+    parts of a bucket meet, only pairs across them count.
+    """
+    component, part = block["component"].to_numpy(), block["part"].to_numpy()
+    apart = np.triu(component[:, None] != component, 1)
+    if (part != part[0]).any():
+        apart &= part[:, None] != part
+    if not apart.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    marks, bands = (block[c].combine_chunks().flatten().to_numpy().reshape(len(block), -1) for c in ("marks", "bands"))
+    if len(block) <= 32:
+        equal = (marks[:, None] == marks).sum(axis=2)
+    else:
+        equal = np.zeros(apart.shape, np.uint8)
+        for column in np.ascontiguousarray(marks.T):
+            equal += column[:, None] == column
+    a, b = np.nonzero(apart & (equal >= least))
+    for band in range(int(np.argmax(bands[0] == block["bucket"][0].as_py()))):
+        new = bands[a, band] != bands[b, band]
+        a, b = a[new], b[new]
+    order = np.argsort(-equal[a, b].astype(np.int64), kind="stable")
+    return a[order], b[order]
+
+
+def _with_close_pairs(least: float):
+    """Keep the rows of each block that are in one of its close pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            some = np.union1d(*_close_pairs(block, least))
+            if len(some):
+                yield from block.take(pa.array(some)).combine_chunks().to_batches()
+
+    return run
+
+
+def _link(percent: int):
+    """Links that join the components of each block as far as its close pairs reach the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            hashes, first = _distinct(Texts(block["text"].combine_chunks(), lower=True))
+            sets = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+            component, links = block["component"].to_numpy().copy(), []
+            for i, j in zip(*(side.tolist() for side in _close_pairs(block, _least_equal(percent)))):
+                small, large = sorted((len(sets[i]), len(sets[j])))
+                if component[i] == component[j] or 100 * small < percent * large:
+                    continue
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * both >= percent * (small + large - both):
+                    component[component == component[j]] = component[i]
+                    links.append((i, j))
+            ids, at = block["id"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], ["a", "b"])
+
+    return run
+
+
+def _search(space: Workspace, members: DataFrame, components: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The links still missing between components that share a bucket."""
+    placed = space.save(members.join(components, "id", "left").select(
+        "bucket", "id", "n_shingles", F.coalesce("component", "id").alias("component")), "placed")
+    mixed = placed.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"),
+        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    entries = placed.join(mixed, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "bucket", "id", "component", "part")
+    columns = "block long, bucket long, id long, component long, part long, bands array<long>, marks array<short>"
+    entries = entries.join(marks, "id").select("block", "bucket", "id", "component", "part", "bands", "marks")
+    close = space.save(entries.repartition("block").sortWithinPartitions("block").mapInArrow(
+        _with_close_pairs(_least_equal(percent)), columns), "close")
+    with few_rows_per_batch(space.spark, 256):
+        return space.save(close.join(texts, "id").repartition("block").sortWithinPartitions("block").mapInArrow(
+            _link(percent), "a long, b long"), "links")
+
+
 def label_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Link documents whose sets have a Jaccard similarity of ``percent`` or more.
 
@@ -118,12 +222,11 @@ def label_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     stays. A null ``doc_id`` counts as the largest. No rows give no rows.
 
     Equal sets are one candidate. Each candidate is first compared with the
-    smallest one that it shares a bucket with. As long as that finds links,
-    buckets that still hold several components are searched again: all their
-    candidates are compared with one of the largest component and one of the
-    others, drawn anew in each round. So the work follows the number of
-    candidates, not of pairs. A pair at the limit misses every band with
-    probability below 4e-5 for 80 percent and 5e-7 for 85.
+    smallest one that it shares a bucket with, which joins most copies. Then
+    all pairs that share a bucket but no component are compared, first by
+    their sketches and, where these are close, on their full sets. So no pair
+    that could link components is left out. A pair at the limit misses every
+    band with probability below 4e-5 for 80 percent and 5e-7 for 85.
     """
     space = Workspace(docs.sparkSession, "near-dedup")
     source = with_row_number(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "row")
@@ -135,29 +238,18 @@ def label_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .agg(F.min("row").alias("id"),
              F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")), "classes")
     leaders = sets.join(classes.select(F.col("id").alias("row")), "row", "left_semi")
-    entries = leaders.select(F.explode("bands").alias("bucket"), F.col("row").alias("id"))
+    entries = leaders.select(F.explode("bands").alias("bucket"), F.col("row").alias("id"), "n_shingles")
     shared = entries.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
     members = space.save(entries.join(shared.select("bucket", "center"), "bucket"), "members")
     candidates = members.select("id").distinct()
-    marks = space.save(leaders.select(F.col("row").alias("id"), "marks").join(candidates, "id", "left_semi"), "marks")
+    marks = space.save(leaders.select(F.col("row").alias("id"), "bands", "marks").join(candidates, "id", "left_semi"), "marks")
     texts = space.save(source.select(F.col("row").alias("id"), "text").join(marks.select("id"), "id", "left_semi"), "texts")
     pairs = members.where("id <> center").groupBy("id").agg(F.min("center").alias("b")).withColumnRenamed("id", "a")
-    found = links = _verify(space, pairs, marks, texts, percent)
-    components, draw = connected_components(space, links), 0
-    while not found.isEmpty():
-        draw += 1
-        placed = space.save(members.join(components, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
-        parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min_by("id", F.xxhash64("id", F.lit(draw))).alias("drawn"))
-        centers = parts.groupBy("bucket").agg(
-            F.max(F.struct("n", "component", "drawn")).alias("largest"), F.min(F.struct("n", F.xxhash64("component", F.lit(draw)), "drawn", "component")).alias("other"), F.count("*").alias("parts"))
-        centers = centers.where("parts > 1").select("bucket", F.explode(F.array(
-            F.struct(F.col("largest.drawn").alias("id"), F.col("largest.component").alias("component")),
-            F.struct(F.col("other.drawn").alias("id"), F.col("other.component").alias("component")))).alias("center"))
-        pairs = placed.join(centers, "bucket").where("component <> center.component").select(
-            F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct()
-        found = _verify(space, pairs, marks, texts, percent)
-        links = links.union(found)
-        components = connected_components(space, links) if not found.isEmpty() else components
+    links = _verify(space, pairs, marks, texts, percent)
+    components = connected_components(space, links)
+    found = _search(space, members, components, marks, texts, percent)
+    if not found.isEmpty():
+        components = connected_components(space, links.union(found))
     joined = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     groups = joined.groupBy("component").agg(F.min("first").alias("first"))
     named = space.save(joined.join(groups, "component").select(*key, groups["first"]), "named")

@@ -89,6 +89,21 @@ def test_near_duplicates(docs, rows):
     assert sum(r.kept for r in got) == len(least)
 
 
+def test_near_copies_behind_a_shared_passage(spark, tmp_path, monkeypatch):
+    """Near copies are found although both are nearer in reading order to texts that only share a passage with them."""
+    rng = random.Random(8)
+    passage = _prose(rng, "en", 300)
+    texts = [f"{passage} {_prose(rng, 'en', 70)}" for _ in range(30)]
+    texts += [f"{text} {_prose(rng, 'en', 3)}" for text in texts[10:]]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(path)
+    want = {i: i if i < 30 else i - 20 for i in range(50)}
+    for size in (512, 7):
+        monkeypatch.setattr(near_dedup, "BLOCK_SETS", size)
+        got = near_dedup.label_near_duplicates(spark.read.parquet(path)).collect()
+        assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(0)
     shared, a, b = (rng.integers(0, 2**63, n, np.uint64) for n in (800, 100, 100))
