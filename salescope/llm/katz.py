@@ -1,10 +1,10 @@
 """Word bigram language model with Katz backoff, trained and applied by Spark.
 
-Frequent words form a vocabulary of bounded size; all other words share one
-class and are told apart inside it by their own counts. Pairs of words are
-counted in hash buckets, which are the model's stored table. Small counts are
-discounted by Good-Turing estimates. What the discounts free after a word goes
-to the unseen pairs, weighted so that its probabilities sum to exactly one.
+Frequent words form a vocabulary of bounded size, whose pairs are counted in
+hash buckets. Pairs that hold any other word are rows of a table keyed by both
+words' hashes, so every pair keeps its count. Small counts are discounted by
+Good-Turing estimates. What the discounts free after a word goes to the unseen
+pairs, weighted so that its probabilities sum to exactly one.
 
 The pair table grows with the corpus, so it is never sent to the tasks.
 Instead each bucket receives the pairs that texts hold, with the texts they
@@ -74,7 +74,6 @@ class Model:
     histories: np.ndarray  # training pairs that begin with each id
     tokens: int
     words: int
-    rare_factors: np.ndarray
     buckets: int
     pair_factors: np.ndarray | None = None
     backoff: np.ndarray | None = None
@@ -96,20 +95,25 @@ class Model:
         return before
 
     def unigram(self, tokens: np.ndarray) -> np.ndarray:
-        return (self.counts[tokens] + (tokens == RARE)) / (self.tokens + 1)
-
-    def rare(self, counts: np.ndarray, seen_mass: float) -> np.ndarray:
-        """Probability of words inside the rare class; an unknown word gets what the others leave."""
-        total = self.counts[RARE] + 1
-        return np.where(counts > 0, _discounted(counts, self.rare_factors), total - seen_mass) / total
+        return self.counts[tokens] / (self.tokens + 1)
 
     def pair(self, first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> np.ndarray:
         seen = _discounted(counts, self.pair_factors) / (self.histories[first] + 1) * self.scale[first]
         return np.where(counts > 0, seen, self.backoff[first] * self.unigram(second))
 
 
+def _weights(mass: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Backoff weights of first words and factors of their seen pairs, from the probabilities of the seen pairs and their second words."""
+    full = lower > 1 - 1e-9  # every word was seen: nothing to back off to
+    return np.where(full, 0.0, (1 - mass) / np.where(full, 1.0, 1 - lower)), np.where(full, 1 / np.where(full, mass, 1.0), 1.0)
+
+
+def _is_rare(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first == RARE) | (second == RARE)
+
+
 def _is_hot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first < FIRST_WORD + HOT_WORDS) & (second < FIRST_WORD + HOT_WORDS)
+    return (first < FIRST_WORD + HOT_WORDS) & (second < FIRST_WORD + HOT_WORDS) & ~_is_rare(first, second)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +139,7 @@ def _request(kind: str, bucket: int, first_row: int, keys, sizes, texts, counts=
 
 
 def _ask(model):
-    """For each bucket, the distinct keys of some texts and which texts hold them."""
+    """For each bucket, the distinct keys of some texts and which texts hold them; and all pairs with rare words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
@@ -146,20 +150,23 @@ def _ask(model):
             train = batch.column("train").to_numpy(zero_copy_only=False)
             tokens, owner, hashes = m.classes(texts)
             before = m.previous(tokens)
-            near = _is_hot(before, tokens)
+            near, rare = _is_hot(before, tokens), _is_rare(before, tokens)
             here = near & train[owner]
             hot += np.bincount(before[here] * (FIRST_WORD + HOT_WORDS) + tokens[here], minlength=len(hot))
             pairs = (before.astype(np.uint64) << np.uint64(32)) | tokens.astype(np.uint64)
-            for kind, keys, who in (("word", hashes[tokens == RARE], owner[tokens == RARE]), ("pair", pairs[~near], owner[~near])):
-                bucket = mix(keys) % np.uint64(m.buckets)
-                order = np.lexsort((keys, bucket))
-                keys, bucket, who = keys[order], bucket[order], who[order]
-                code = ((rows[who] - rows[0]) * 2 + train[who]).astype(np.uint32)
-                edges = np.searchsorted(bucket, np.arange(m.buckets + 1, dtype=np.uint64))
-                for b in np.flatnonzero(np.diff(edges)):
-                    part = slice(edges[b], edges[b + 1])
-                    own, sizes = np.unique(keys[part], return_counts=True)
-                    yield _request(kind, int(b), int(rows[0]), own, sizes.astype(np.uint32), code[part])
+            if rare.any():
+                code = ((rows[owner[rare]] - rows[0]) * 2 + train[owner[rare]]).astype(np.uint32)
+                yield _request("rare", 0, int(rows[0]), np.concatenate([[_END_HASH], hashes[:-1]])[rare], pairs[rare], code, hashes[rare])
+            keys, who = pairs[~near & ~rare], owner[~near & ~rare]
+            bucket = mix(keys) % np.uint64(m.buckets)
+            order = np.lexsort((keys, bucket))
+            keys, bucket, who = keys[order], bucket[order], who[order]
+            code = ((rows[who] - rows[0]) * 2 + train[who]).astype(np.uint32)
+            edges = np.searchsorted(bucket, np.arange(m.buckets + 1, dtype=np.uint64))
+            for b in np.flatnonzero(np.diff(edges)):
+                part = slice(edges[b], edges[b + 1])
+                own, sizes = np.unique(keys[part], return_counts=True)
+                yield _request("pair", int(b), int(rows[0]), own, sizes.astype(np.uint32), code[part])
         some = np.flatnonzero(hot)
         if len(some):
             yield _request("hot", int(some[0]), 0, some.astype(np.uint64), None, None, hot[some])
@@ -196,13 +203,39 @@ def _sum_table(parts: list[tuple[np.ndarray, list[np.ndarray]]]) -> pa.Table:
     return pa.table([pa.array(rows), *map(pa.array, columns)], ["row", "base", "known", "score"])
 
 
-def _answer_words(model, seen_mass: float):
-    def run(table: pa.Table) -> pa.Table:
-        rows = table.to_pydict()
-        _, total, places = _tally(rows)
-        values = np.log10(total + 1), (total > 0).astype(float), np.log10(model.value.rare(total, seen_mass))
-        return _sum_table([_text_sums(f, t, s, [v[p] for v in values]) for f, t, s, p in
-                           zip(rows["first_row"], rows["texts"], rows["sizes"], places)])
+def _rare_pairs(model):
+    """One row per pair with a rare word; the count of a rare second word is still null."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first_row, first, second, classes, code in zip(*(batch.column(c).to_pylist() for c in ("first_row", "keys", "counts", "sizes", "texts"))):
+                classes, code = unpack(classes, np.uint64), unpack(code, np.uint32).astype(np.int64)
+                first_class, second_class = (classes >> np.uint64(32)).astype(np.int64), (classes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first_row + (code >> 1)), pa.array(code & 1), pa.array(unpack(first, np.int64)), pa.array(unpack(second, np.int64)),
+                     pa.array(first_class), pa.array(model.value.counts[second_class], mask=second_class == RARE)],
+                    ["row", "train", "first", "second", "first_class", "second_n"])
+
+    return run
+
+
+def _score_rare_pairs(model):
+    """What each pair with a rare word adds to the sums of a text that holds it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model.value
+        for batch in batches:
+            kind, n, second_n, histories, mass, lower = (
+                batch.column(c).to_numpy() for c in ("first_class", "n", "second_n", "histories", "mass", "lower"))
+            rare = batch.column("rare_second").to_numpy(zero_copy_only=False)
+            histories = np.where(kind == RARE, histories, m.histories[kind])
+            backoff, scale = (np.where(kind == RARE, own, known[kind]) for own, known in
+                              zip(_weights(mass / (histories + 1), lower), (m.backoff, m.scale)))
+            seen = _discounted(n, m.pair_factors) / (histories + 1) * scale
+            logs = np.log10(np.where(n > 0, seen, backoff * np.maximum(second_n, 1) / (m.tokens + 1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("first"), batch.column("second"), pa.array(np.where(rare, np.log10(second_n + 1), 0.0)),
+                 pa.array((rare & (second_n > 0)).astype(float)), pa.array(logs)], ["first", "second", "base", "known", "score"])
 
     return run
 
@@ -302,27 +335,27 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     own_words = words.where(F.col("hash") != 0)
     top = own_words.orderBy(F.desc("n"), "hash").limit(VOCABULARY).toArrow()
     hashes, n = top["hash"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    last = (int(n[-1]), int(hashes[-1:].view(np.int64)[0])) if len(n) else (0, 0)
-    rare = own_words.where((F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("hash") > last[1])))
-    rare_counts = {r["n"]: r["words"] for r in rare.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("words")).collect()}
     ends = words.where(F.col("hash") == 0).select("n").first()
     tokens, documents = total[0] or 0, ends["n"] if ends else 0
     counts = np.concatenate([[0, documents, tokens - documents - n.sum()], n]).astype(np.int64)
     histories = counts.copy()
     histories[START], histories[END] = documents, 0
     order = np.argsort(hashes)
-    factors = discounts(rare_counts)
-    seen_mass = float(counts[RARE]) - sum((1 - factors[c]) * c * k for c, k in rare_counts.items())
     size = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    model = Model(hashes[order], order + FIRST_WORD, counts, histories, tokens, total[1], factors, 1 + size // BUCKET_BYTES)
+    model = Model(hashes[order], order + FIRST_WORD, counts, histories, tokens, total[1], 1 + size // BUCKET_BYTES)
     fixed = spark.sparkContext.broadcast(model)
 
     asked = space.save(source.select("row", "text", "train").mapInArrow(_ask(fixed), _REQUEST), "requests")
-    word_sums = asked.where("kind = 'word'").groupBy("bucket").applyInArrow(
-        _answer_words(fixed, seen_mass), "row long, base double, known double, score double")
     with few_rows_per_batch(spark):
-        word_sums = space.save(word_sums, "word-sums")
+        rare = space.save(asked.where("kind = 'rare'").mapInArrow(
+            _rare_pairs(fixed), "row long, train long, first long, second long, first_class long, second_n long"), "rare-pairs")
         pairs = space.save(asked.where("kind = 'pair'").groupBy("bucket").applyInArrow(_count_pairs, _REQUEST), "pairs")
+    # Joins go by the rare word of a pair, because a frequent one would be a hot key; what the other finds is not used.
+    rare_table = rare.groupBy("first", "second", "first_class", "second_n").agg(F.sum("train").alias("n")).withColumn(
+        "hash", F.when(F.col("second_n").isNull(), F.col("second")).otherwise(F.col("first")))
+    rare_table = space.save(rare_table.join(words.select("hash", F.col("n").alias("word_n")), "hash", "left").select(
+        "first", "second", "first_class", "n", F.col("second_n").isNull().alias("rare_second"),
+        F.coalesce("second_n", "word_n", F.lit(0)).alias("second_n")), "rare-table")
     hot = np.zeros((FIRST_WORD + HOT_WORDS) ** 2, np.int64)
     known = asked.where("kind = 'hot'").select("keys", "counts").mapInArrow(_unpacked, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     hot[known["key"].to_numpy()] = known["n"].to_numpy()
@@ -331,27 +364,39 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     found = {r["count"]: r["n"] for r in table.mapInArrow(_count_counts, "count long, n long").groupBy("count").agg(F.sum("n").alias("n")).collect()}
     for c in range(1, LARGEST_DISCOUNTED + 2):
         found[c] = found.get(c, 0) + int((hot == c).sum())
+    for r in rare_table.where(F.col("n").between(1, LARGEST_DISCOUNTED + 1)).groupBy("n").agg(F.count("*").alias("pairs")).collect():
+        found[r["n"]] += r["pairs"]
     model = replace(model, pair_factors=discounts(found), hot_counts=hot)
     fixed = spark.sparkContext.broadcast(model)
     after = table.mapInArrow(_seen_after(fixed), "first long, mass double, lower double").groupBy("first").agg(
         F.sum("mass").alias("mass"), F.sum("lower").alias("lower")).toArrow()
     mass, lower = np.zeros(len(counts)), np.zeros(len(counts))
     mass[after["first"].to_numpy()], lower[after["first"].to_numpy()] = after["mass"].to_numpy(), after["lower"].to_numpy()
+    factor = F.get(F.array(*(F.lit(float(f)) for f in model.pair_factors)), F.least("n", F.lit(LARGEST_DISCOUNTED + 1)).cast("int"))
+    firsts = space.save(rare_table.where("n > 0").groupBy("first", "first_class").agg(
+        F.sum("n").alias("histories"), F.sum(F.col("n") * factor).alias("mass"), (F.sum("second_n") / (tokens + 1)).alias("lower")), "firsts")
+    after = firsts.where(F.col("first_class") != RARE).toArrow()
+    mass[after["first_class"].to_numpy()] += after["mass"].to_numpy()
+    lower[after["first_class"].to_numpy()] += after["lower"].to_numpy()
     some = np.flatnonzero(hot)
     first, second = some // (FIRST_WORD + HOT_WORDS), some % (FIRST_WORD + HOT_WORDS)
     mass += np.bincount(first, _discounted(hot[some], model.pair_factors), len(mass))
     lower += np.bincount(first, model.unigram(second), len(lower))
     mass /= histories + 1
-    full = lower > 1 - 1e-9  # every class was seen: nothing to back off to
-    model = replace(model, backoff=np.where(full, 0.0, (1 - mass) / np.where(full, 1.0, 1 - lower)),
-                    scale=np.where(full, 1 / np.where(full, mass, 1.0), 1.0))
+    backoff, scale = _weights(mass, lower)
+    model = replace(model, backoff=backoff, scale=scale)
     fixed = spark.sparkContext.broadcast(model)
 
     with few_rows_per_batch(spark):
         pair_sums = space.save(pairs.where("kind = 'pair'").mapInArrow(
             _answer_pairs(fixed), "row long, base double, known double, score double"), "pair-sums")
+    firsts = firsts.where(F.col("first_class") == RARE).select(F.col("first").alias("hash"), "histories", "mass", "lower")
+    rare_scores = rare_table.withColumn("hash", F.when(F.col("first_class") == RARE, F.col("first")).otherwise(F.col("second"))).join(
+        firsts, "hash", "left").drop("hash").fillna(0, ["histories", "mass", "lower"])
+    rare_scores = rare_scores.mapInArrow(_score_rare_pairs(fixed), "first long, second long, base double, known double, score double")
+    rare_sums = rare.select("row", "first", "second").join(rare_scores, ["first", "second"]).select("row", "base", "known", "score")
     local = source.mapInArrow(_score_locally(fixed), "row long, doc_id long, train boolean, n_tokens long, base double, known double, score double")
-    sums = word_sums.unionByName(pair_sums).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("base", "known", "score")))
+    sums = rare_sums.unionByName(pair_sums).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("base", "known", "score")))
     add = {c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("base", "known", "score")}
     return local.join(sums, "row", "left").select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", add["known"].cast("long").alias("n_known"),

@@ -205,6 +205,17 @@ def test_language_model(docs, rows):
         assert own.score < 0
 
 
+def test_language_model_keeps_pairs_of_rare_words(docs, monkeypatch):
+    """The size of the vocabulary decides where pairs are counted, not what they score."""
+    def scores():
+        found = katz.score_documents(docs, F.col("doc_id") % 4 != 0).collect()
+        return sorted((str(r.doc_id), r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found)
+
+    want = scores()
+    monkeypatch.setattr(katz, "VOCABULARY", 40)
+    assert scores() == want
+
+
 def test_good_turing_discounts():
     factors = katz.discounts({1: 1000, 2: 400, 3: 200, 4: 120, 5: 80, 6: 55})
     assert (factors[1:6] < 1).all() and (factors > 0).all() and factors[6] == 1
