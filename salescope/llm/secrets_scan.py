@@ -23,6 +23,9 @@ LEAST_VALUE = 12
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# What a pattern covers, with the rest of a hexadecimal string that begins in an access key; or a candidate up to there.
+PIECE = (rf"{HEX}|{ACCESS}(?:(?<=(?={HEX})[0-9]{{1,15}})[0-9a-f]+)?"
+         rf"|(?:(?!{HEX}|{ACCESS})[A-Za-z0-9+/_=-]){{20,}}+")
 SAMPLE_TEXTS = 2000
 SAMPLE_STRINGS = 20_000
 PRIOR_WEIGHT = 5.0
@@ -102,7 +105,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     exclusive, ordered by start and then kind: 0 for an assignment of a value
     of 12 characters or more to a secret's name, 1 for an access key, 2 for a
     hexadecimal string, 3 for a string of 20 characters or more that
-    ``ratios`` find random and that no pattern covers. Matches of one kind
+    ``ratios`` find random, without the parts that a pattern covers. Matches of one kind
     never overlap. A null or empty text has no spans; repeated rows have equal
     spans; no rows give no rows.
     """
@@ -124,7 +127,7 @@ def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
         return F.when(text.rlike(pattern), runs.cast(f"array<{part}>")).otherwise(F.array().cast(f"array<{part}>"))
 
     def inner(gap: Column) -> Column:
-        runs = F.when(gap.rlike(CANDIDATE), _runs(gap, CANDIDATE, random))
+        runs = F.when(gap.rlike(CANDIDATE), _runs(gap, PIECE, random))
         return F.when(F.exists(runs, lambda r: r["keep"]), runs)
 
     assigned = F.transform(F.arrays_zip(F.split(text, ASSIGN, -1).alias("gap"), F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(0)).alias("match"), value.alias("value")),

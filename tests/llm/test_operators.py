@@ -243,6 +243,17 @@ def test_secrets(spark, docs):
     assert got == {0: [(2, 0, 27)], 1: [], 2: [(0, 1, 20)], 3: [(0, 2, 17)], 4: [], 5: [], 6: [(4, 3, 28)], 7: []}
 
 
+def test_random_strings_next_to_covered_parts(spark, docs):
+    # Invented credentials.
+    key = "kJ8s2Lq0ZxV7bT4mWn5RpY1c"
+    texts = [f"0123456789abcdef/{key}", f"{key}/0123456789abcdef", "AKIA" + "Z" * 14 + f"12345678abcdefab/{key}", "config-file-names-" * 6000]
+    known = docs.select("text").union(spark.createDataFrame([("config-file names read_user-name ordinary identifiers",)], "text string"))
+    ratios = secrets_scan.train(secrets_scan.labelled_samples(known))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secrets_scan.find_secrets(rows, ratios).collect()}
+    assert got == {0: [(0, 2, 16), (16, 3, 41)], 1: [(0, 3, 25), (25, 2, 41)], 2: [(0, 1, 26), (18, 2, 34), (34, 3, 59)], 3: []}
+
+
 def test_archive_round_trip(spark, tmp_path):
     big = "<p>é" + "page " * 400
     pages = [(1, "http://a.example.com/x?y=1#z", big), (2, "https://user@b.example.com:80", big), (3, None, None), (4, "not a url", ""),
