@@ -7,11 +7,13 @@ returns a DataFrame with one row per document (or page).
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import exact_dedup, katz, language_id, mixing, near_dedup, quality, secrets_scan, token_files, trie_bpe, warc
+from salescope.llm import (exact_dedup, katz, language_id, lexical, merkle, mixing, near_dedup, quality, repeats, secrets_scan, token_files,
+                           trie_bpe, warc)
 from salescope.llm.tables import Workspace, with_row_number
 from salescope.sources.tables import read_table
 
@@ -103,3 +105,28 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a word model trained on six sevenths of them."""
     return katz.score_documents(read_table(spark, tables_dir, "documents"), _remainder(7) != 2)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against a manifest of the table; a fifth of them arrives with changed letter case."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.when(_remainder(5) == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    copy = merkle.leaf_digest(*(text if name == "text" else F.col(name) for name in merkle.FIELDS))
+    found = merkle.prove(merkle.write_manifest(docs, copy))
+
+    def digits(name: str) -> Column:
+        return F.lower(F.hex(name))
+
+    return found.select("doc_id", *(digits(name).alias(name) for name in ("leaf", "subroot", "root")), F.sha2(digits("proof"), 256).alias("proof_sha256"),
+                        digits("folded_root").alias("folded_root"), (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=50)
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of twenty words or more that stand elsewhere earlier: word counts and a digest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

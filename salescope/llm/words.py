@@ -48,16 +48,17 @@ class Texts:
 
     ``begin``/``end`` bound each text in ``data``; ``word_begin``/``word_end``
     bound each word and ``first_word`` gives each text's range of words.
+    ``gaps`` tells for each byte whether it separates words.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE):
         column = column.cast(pa.large_binary())
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         self.data = _LOWER[data] if lower else data
         self.begin, self.end = offsets[:-1] - offsets[0], offsets[1:] - offsets[0]
         solid = np.zeros(len(data) + 2, bool)
-        solid[1:-1] = ~_SPACE[data]
+        solid[1:-1] = ~gaps[data]
         starts, stops = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
         inner = self.begin[(self.begin > 0) & (self.begin < len(data))]
         starts[inner] = solid[1:-1][inner]
