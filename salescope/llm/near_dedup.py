@@ -173,8 +173,10 @@ def _link(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            hashes, first = _distinct(Texts(block["text"].combine_chunks(), lower=True))
-            sets = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+            sets = []
+            for part in (part for whole in block.select(["text"]).to_batches() for part in slices(whole)):
+                hashes, first = _distinct(Texts(part.column("text"), lower=True))
+                sets += [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
             component, links = block["component"].to_numpy().copy(), []
             for i, j in zip(*(side.tolist() for side in _close_pairs(block, _least_equal(percent)))):
                 small, large = sorted((len(sets[i]), len(sets[j])))

@@ -34,13 +34,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    if len(_POWERS[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+    """Powers of an odd base modulo 2**64, and of its inverse. Only those for a slice of usual size are kept."""
+    powers = _POWERS
+    if len(powers[0]) < n:
+        size = max(n, SLICE_BYTES + 1)
+        powers = []
+        for base in (_BASE, pow(_BASE, -1, 2**64)):
+            steps = np.full(size, base, np.uint64)
             steps[0] = 1
-            _POWERS[k] = np.multiply.accumulate(steps)
-    return _POWERS[0][:n], _POWERS[1]
+            powers.append(np.multiply.accumulate(steps, out=steps))
+        if size == SLICE_BYTES + 1:
+            _POWERS[:] = powers
+    return powers[0][:n], powers[1]
 
 
 class Texts:

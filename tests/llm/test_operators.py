@@ -89,6 +89,25 @@ def test_near_duplicates(docs, rows):
     assert sum(r.kept for r in got) == len(least)
 
 
+def test_lost_cores_do_not_renumber_rows(spark, tmp_path):
+    """Results stay right if Spark has fewer cores for their last scan than when they were planned."""
+    rng = random.Random(1)
+    # Made-up words that hardly compress, so that the file is large enough to be cut by the number of cores.
+    texts = [" ".join(f"{rng.getrandbits(64):x}" for _ in range(2500)) for _ in range(600)]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:100])], "doc_id long, text string").coalesce(1).write.option(
+        "parquet.block.size", 1 << 20).parquet(path)
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    try:
+        for drop in (exact_dedup.drop_identical, near_dedup.drop_near_duplicates):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+            kept = drop(spark.read.parquet(path))
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+            assert kept.count() == len(texts) and kept.select("text").distinct().count() == len(texts)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism") if before is None else spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+
+
 def test_near_copies_behind_a_shared_passage(spark, tmp_path, monkeypatch):
     """Near copies are found although both are nearer in reading order to texts that only share a passage with them."""
     rng = random.Random(8)
