@@ -76,6 +76,13 @@ def discount_delta(daily: DataFrame) -> DataFrame:
     )
 
 
+def signal_history(signals: DataFrame) -> DataFrame:
+    """Each tracked game's daily signals with the change of its discount, by ``game_id`` and ``day``."""
+    daily = daily_signals(signals)
+    deltas = discount_delta(daily).select("appid", "snapshot_date", F.col("delta").alias("discount_delta"))
+    return daily.join(deltas, ["appid", "snapshot_date"]).withColumnRenamed("snapshot_date", "day").withColumn("game_id", game_key("appid"))
+
+
 def peak_statistics(signals: DataFrame, lookback: int = 7) -> DataFrame:
     """Per game-day peak users and the mean, sample sd and count of the previous ``lookback`` present days."""
     daily = signals.groupBy("appid", "snapshot_date").agg(F.max("peak_ccu").alias("peak_ccu"))
@@ -151,13 +158,7 @@ def game_day_features(
     days before ``start`` are unknown, and the target of ``end`` is null.
     """
     start_d, end_d = _as_date(start), _as_date(end)
-    daily_sig = daily_signals(signals)
-    deltas = discount_delta(daily_sig).select("appid", "snapshot_date", F.col("delta").alias("discount_delta"))
-    days = (
-        daily_sig.join(deltas, ["appid", "snapshot_date"])
-        .filter((F.col("snapshot_date") >= start_d) & (F.col("snapshot_date") <= end_d))
-        .withColumnRenamed("snapshot_date", "day")
-    )
+    days = signal_history(signals).drop("game_id").filter(F.col("day").between(start_d, end_d))
     tracked = days.select(game_key("appid").alias("game_id"), "appid").distinct()
     sales = (
         daily_purchases(between_days(curated, start, end))

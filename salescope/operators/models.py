@@ -122,5 +122,10 @@ def write_feature_list(spark, path: str, features: list[str]) -> None:
     )
 
 
+def load_feature_list(spark, path: str) -> list[str]:
+    """The ordered feature names of the model saved at ``path``."""
+    return json.loads(spark.read.text(f"{path}/features").first()[0])
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(f"{path}/pipeline")

@@ -36,7 +36,8 @@ def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_purchases(tables.purchase_events(spark, tables_dir))
 
 
-def _game_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def game_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily features of all tracked games over the stored period."""
     return demand.game_day_features(tables.catalog_signals(spark, tables_dir), _curated(spark, tables_dir), *GAME_DAY_RANGE)
 
 
@@ -45,7 +46,7 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.backtest_last_value(_game_days(spark, tables_dir), BACKTEST_CUTOFFS)
+    return stats.backtest_last_value(game_days(spark, tables_dir), BACKTEST_CUTOFFS)
 
 
 def retrain_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,15 +66,19 @@ def spike_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.binary_metrics(scored, 2.0)
 
 
-def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit on days before the test period, save the model, forecast the test days."""
+def save_demand_model(spark: SparkSession, game_days: DataFrame) -> str:
+    """Fit the demand model on the days before the test period; returns the folder that holds it."""
     run = new_run_dir(spark, "demand-model")  # also sets the checkpoint folder the tree iterations use
-    days = _game_days(spark, tables_dir).persist()
-    train = days.filter(F.col("day") < F.to_date(F.lit(FORECAST_TRAIN_BEFORE)))
-    test = days.filter(F.col("day").between(F.to_date(F.lit(FORECAST_TEST[0])), F.to_date(F.lit(FORECAST_TEST[1]))))
-    model = models.fit_demand_model(train)
+    model = models.fit_demand_model(game_days.filter(F.col("day") < F.to_date(F.lit(FORECAST_TRAIN_BEFORE))))
     models.save_model(spark, model, run, models.FORECAST_FEATURES)
-    return models.forecast(model, test)
+    return run
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on days before the test period, save the model, forecast the test days."""
+    days = game_days(spark, tables_dir)
+    model = models.load_model(save_demand_model(spark, days))
+    return models.forecast(model, days.filter(F.col("day").between(*(F.to_date(F.lit(d)) for d in FORECAST_TEST))))
 
 
 def spike_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def spike_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "spike-model")  # also sets the checkpoint folder the tree iterations use
     labels = stats.majority_labels(tables.spike_labels(spark, tables_dir))
     peak_stats = demand.peak_statistics(tables.catalog_signals(spark, tables_dir))
-    features = models.spike_features(_game_days(spark, tables_dir), peak_stats)
+    features = models.spike_features(game_days(spark, tables_dir), peak_stats)
     labeled = features.join(labels, ["appid", "day"]).persist()
     cut = F.to_date(F.lit(SPIKE_TRAIN_BEFORE))
     model = models.fit_spike_model(labeled.filter(F.col("day") < cut))

@@ -13,11 +13,13 @@ from salescope.functions.messages import classify_messages, quarantined_rows
 from salescope.operators import enrich, quality
 from salescope.operators.curated import curated_purchases
 from salescope.plans.dashboard import DASHBOARD_AS_OF
+from salescope.plans.models import FORECAST_TEST, game_days, save_demand_model
 from salescope.session import new_run_dir, use_utc
-from salescope.sources import tables
-from salescope.streaming import ingest, live
+from salescope.sources import landing, tables
+from salescope.streaming import ingest, live, scoring, unique
 
 ONCE = {"availableNow": True}
+SCORING_LAST_DAY = "2025-03-31"
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,23 @@ def stream_enrich_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/enriched").select(*enrich.ENRICHED_COLUMNS)
 
 
+def stream_unique_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases without redelivered copies, so that revenue is not counted twice."""
+    run = new_run_dir(spark, "unique")
+    unique.start_unique_purchases(_events(spark, tables_dir), f"{run}/landing", f"{run}/checkpoint", ONCE).awaitTermination()
+    return landing.read_landing(spark, f"{run}/landing")
+
+
+def stream_demand_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live next-day forecasts: the saved demand model on purchases as they arrive, with each game's latest signals."""
+    model_path = save_demand_model(spark, game_days(spark, tables_dir))
+    run = new_run_dir(spark, "demand-scoring")
+    scoring.start_demand_scoring(
+        _events(spark, tables_dir), tables.catalog_signals(spark, tables_dir), model_path, f"{run}/demand", f"{run}/checkpoint",
+        FORECAST_TEST[0], SCORING_LAST_DAY, ONCE).awaitTermination()
+    return scoring.read_predictions(spark, f"{run}/demand").select("appid", "day", "signal_date", "units", "prediction")
+
+
 # DuckDB statements stating what the jobs above return once every row is read.
 
 LIVE_MINUTE_SERIES_STREAM_SQL = """
@@ -112,3 +131,7 @@ SELECT 'game' AS view, game_name AS key, count(*) AS purchases, sum(total_price)
 UNION ALL SELECT 'platform', platform, count(*), sum(total_price) FROM w GROUP BY 2
 UNION ALL SELECT 'region', region, count(*), sum(total_price) FROM w GROUP BY 2
 """
+
+STREAM_UNIQUE_PURCHASES_SQL = """
+SELECT DISTINCT event_id, source, event_ts, entity_id, CAST(event_ts AS DATE) AS event_date, payload FROM purchase_events
+"""

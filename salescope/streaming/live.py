@@ -39,7 +39,8 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ()) -> None:
+def write_batch(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch under its own ``batch_id`` partition; a repeated batch replaces its files."""
     # Rebalancing by the partition columns gives few files per partition and
     # batch, and splits a partition that holds most of the batch over tasks.
     clustered = batch.hint("rebalance", *partitions) if partitions else batch
@@ -59,7 +60,7 @@ def start_keyed_totals(aggregated: DataFrame, path: str, checkpoint: str, trigge
     empty.withColumn("batch_id", F.lit(-1).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, path)
+        write_batch(batch, batch_id, path)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
@@ -130,7 +131,7 @@ def start_minute_partials(events: DataFrame, path: str, checkpoint: str, trigger
     """Write each micro-batch's minute partials under its own batch partition."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(minute_partials(batch), batch_id, path, ("day",))
+        write_batch(minute_partials(batch), batch_id, path, ("day",))
 
     writer = events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
