@@ -166,6 +166,16 @@ def landed_rows(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNull()).select(*LANDING_COLUMNS)
 
 
+def landed_json_rows(classified: DataFrame, column: str = "data") -> DataFrame:
+    """The messages that land, with ``payload`` as it arrived (a variant) instead of typed fields.
+
+    Such a table keeps fields that the store adds later, at the price of
+    reading them by name.
+    """
+    payload = F.variant_get(F.parse_json(column), "$.payload", "variant").alias("payload")
+    return classified.filter(F.col("reason").isNull()).select("event_id", "source", "event_ts", "entity_id", "event_date", payload)
+
+
 def quarantined_rows(classified: DataFrame, column: str = "data") -> DataFrame:
     """Rejected messages with their raw text and reason."""
     return classified.filter(F.col("reason").isNotNull()).select(

@@ -139,9 +139,13 @@ def label_growth(weekly: DataFrame) -> DataFrame:
 
 
 def trend_ranking(growth: DataFrame, k: int = 10) -> DataFrame:
-    """Labels ranked by growth within each week; ties share a rank; ranks up to ``k`` kept."""
+    """Labels ranked by growth within each week; ties share a rank; ranks up to ``k`` kept.
+
+    Revenue is summed in any order, so equal growth may differ in its last
+    digits; growth that agrees to nine decimals is a tie.
+    """
     ranked = growth.filter(F.col("growth").isNotNull()).withColumn(
-        "rank", F.rank().over(Window.partitionBy("week").orderBy(F.desc("growth"))).cast("int")
+        "rank", F.rank().over(Window.partitionBy("week").orderBy(F.round("growth", 9).desc())).cast("int")
     )
     return ranked.filter(F.col("rank") <= k)
 

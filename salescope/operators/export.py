@@ -43,9 +43,11 @@ def envelope(curated: DataFrame, source: str = "envelope_backfill") -> DataFrame
     gives 2.68 (binary doubles would give 2.67). Prices beyond the decimal
     range, infinite or not a number are multiplied as they are.
     """
-    price = F.col("unit_price").cast("string").try_cast("decimal(30,10)")
-    exact = F.round(F.try_multiply(price, F.col("quantity").cast("decimal(20,0)")), 2).cast("double")
-    total = F.coalesce(exact, F.col("unit_price") * F.col("quantity"))
+    printed, quantity = F.col("unit_price").cast("string"), F.col("quantity")
+    # A product of 38 digits keeps all decimals. Only amounts too large for that are cut to six before rounding.
+    products = [F.try_multiply(printed.try_cast(price), quantity.try_cast(count)) for price, count in
+                (("decimal(27,17)", "decimal(10,0)"), ("decimal(30,10)", "decimal(20,0)"))]
+    total = F.coalesce(*(F.round(product, 2).cast("double") for product in products), F.col("unit_price") * quantity)
     payload = F.struct(
         F.lit("purchase").alias("type"),
         *[

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.messages import classify_messages, quarantined_rows
+from salescope.functions.messages import classify_messages, landed_json_rows, quarantined_rows
 from salescope.operators import export, quality
-from salescope.operators.curated import curated_purchases
+from salescope.operators.curated import curated_from_json_payload, curated_purchases
 from salescope.session import new_run_dir, use_utc
 from salescope.sources import landing, tables
 from salescope.streaming import ingest
@@ -81,6 +81,17 @@ def landing_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_landing(spark, land)
 
 
+def curated_json_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated view over a landing table that keeps payloads as JSON, published as ``curated_json_purchases``."""
+    use_utc(spark)
+    path = f"{new_run_dir(spark, 'json-landing')}/landing"
+    rows = landed_json_rows(classify_messages(tables.purchase_messages(spark, tables_dir)))
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    curated = curated_from_json_payload(spark.read.schema(rows.schema).parquet(path))
+    curated.createOrReplaceTempView("curated_json_purchases")
+    return curated
+
+
 def ingest_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return quality.ingest_health(classify_messages(tables.purchase_messages(spark, tables_dir)))

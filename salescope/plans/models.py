@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import demand, models, stats
+from salescope.operators import demand, enrich, models, regression, series, stats
 from salescope.operators.curated import curated_purchases
+from salescope.operators.registry import ModelRegistry, compare_models
 from salescope.plans.sales import GAME_DAY_RANGE
 from salescope.session import new_run_dir, use_utc
 from salescope.sources import tables
@@ -18,6 +19,11 @@ DRIFT_CURRENT = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
 DRIFT_METRICS = ["unit_price", "quantity", "total_price"]
 FORECAST_TRAIN_BEFORE = "2025-03-15"
 FORECAST_TEST = ("2025-03-15", "2025-03-30")
+RETRAIN_BEFORE = "2025-03-24"
+RETRAIN_TEST = ("2025-03-24", "2025-03-30")
+GENRE_HISTORY = ("2025-02-01", "2025-03-24")
+GENRE_FORECAST_DAYS = 7
+DEMAND_DRIVERS = ["discount", "peak_ccu", "num_reviews_recent", "pct_pos_recent"]
 SPIKE_TRAIN_BEFORE = "2025-03-16"
 
 
@@ -81,6 +87,67 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.forecast(model, days.filter(F.col("day").between(*(F.to_date(F.lit(d)) for d in FORECAST_TEST))))
 
 
+def demand_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How discounts, players and reviews move a game's sales on the same day (horizon 0) and the next (1).
+
+    Counts enter as ln(1 + x), so a coefficient reads as relative change. Each
+    game is compared with itself only.
+    """
+    days = game_days(spark, tables_dir).withColumns({c: F.log1p(c) for c in ("peak_ccu", "num_reviews_recent")})
+    out = []
+    for horizon, units in enumerate(["units", "target_units_next_1d"]):
+        coefficients, r_squared, n = regression.fit_within_groups(days.withColumn("response", F.log1p(units)), "appid", "response", DEMAND_DRIVERS)
+        out += [(horizon, name, coefficients and coefficients[k], n, r_squared) for k, name in enumerate(DEMAND_DRIVERS)]
+    return spark.createDataFrame(out, "horizon int, predictor string, coefficient double, game_days bigint, r_squared double")
+
+
+def genre_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units of every genre for the coming week, for promotion and inventory planning."""
+    curated = demand.between_days(_curated(spark, tables_dir), *GENRE_HISTORY)
+    sold = enrich.label_traction(enrich.enrich_purchases(curated, tables.game_catalog(spark, tables_dir)), "genres", "day")
+    sold = sold.where(F.col("label").isNotNull()).select(F.col("label").alias("genre"), F.col("period").alias("day"), "units")
+    history = series.daily_series(sold, "genre", "day", "units", *GENRE_HISTORY).persist()
+    try:
+        model = series.fit_series_model(history, "genre", "day", "units")
+        forecast = series.forecast_series(model, history, "genre", "day", "units", GENRE_FORECAST_DAYS)
+        forecast.write.parquet(path := f"{new_run_dir(spark, 'genre-forecast')}/forecast")
+    finally:
+        history.unpersist()
+    return spark.read.parquet(path)
+
+
+def retrain_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the demand model on newer days and let the better of both versions serve.
+
+    Both versions stay in the registry, so the switch can be taken back. The
+    comparison is stored beside them.
+    """
+    days = game_days(spark, tables_dir).persist()
+    test = days.where(F.col("day").between(*(F.lit(d).cast("date") for d in RETRAIN_TEST)))
+    registry = ModelRegistry(spark, new_run_dir(spark, "demand-models"))
+    cutoffs = {"current": FORECAST_TRAIN_BEFORE, "candidate": RETRAIN_BEFORE}
+    fitted, rows = {}, []
+    try:
+        for name, cutoff in cutoffs.items():
+            train = days.where((F.col("day") < F.lit(cutoff).cast("date")) & F.col("target_units_next_1d").isNotNull())
+            fitted[name] = models.fit_demand_model(train)
+            registry.add(name, fitted[name], models.FORECAST_FEATURES)
+            rows.append((name, cutoff, train.count()))
+        registry.activate("current")
+        scores = {r["model"]: r for r in compare_models(fitted, test, dict.fromkeys(fitted, models.FORECAST_FEATURES)).collect()}
+    finally:
+        days.unpersist()
+    if scores["candidate"]["test_rows"] and scores["candidate"]["mae"] < scores["current"]["mae"]:
+        registry.activate("candidate")
+    active = registry.active()
+    report = spark.createDataFrame(
+        [(name, n, scores[name]["test_rows"], scores[name]["mae"], name == active, cutoff) for name, cutoff, n in rows],
+        "model string, train_rows bigint, test_rows bigint, mae double, active boolean, cutoff string",
+    ).select("model", F.to_date("cutoff").alias("trained_before"), "train_rows", "test_rows", "mae", "active")
+    report.coalesce(1).write.json(f"{registry.path}/comparisons/{RETRAIN_BEFORE}")
+    return report
+
+
 def spike_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on labeled days before 2025-03-16, save the model, score the later labeled days."""
     use_utc(spark)

@@ -1,12 +1,15 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from salescope.operators import curated
+from salescope.operators import curated, enrich, export
 from salescope.operators.models import FORECAST_FEATURES, prepare_features, fit_demand_model
+from salescope.plans import ingest as ingest_jobs
 from salescope.plans import sales
 from salescope.streaming import ingest, live, scoring
+from tests.oracle import assert_rows_close
 
 
 def test_derive_event_date_keeps_stored_when_no_timestamp(spark):
@@ -75,3 +78,25 @@ def test_text_message_source_feeds_ingest(spark, odd, tmp_path):
     from salescope.sources import landing
     total = spark.read.parquet(f"{odd}/purchase_messages.parquet").count()
     assert landing.read_landing(spark, land).count() + ingest.read_quarantine(spark, quarantine).count() == total
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_json_landing_table_reads_like_the_typed_one(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    typed = curated.curated_stored_date(ingest_jobs.ingest_purchase_stream(spark, tables_dir))
+    assert_rows_close(ingest_jobs.curated_json_payload(spark, tables_dir).collect(), typed.collect())
+    assert spark.table("curated_json_purchases").columns == typed.columns
+
+
+def test_envelope_rounds_once(spark):
+    rows = [(1.0049999, 1, 1.0), (2.675, 1, 2.68), (1.005, 3, 3.02), (0.335, 1, 0.34), (-2.675, 1, -2.68), (1.00499999999999, 1, 1.0), (1e12, 5, 5e12), (19.99, 10**12, 1999e10)]
+    schema = ", ".join(f"{name} string" for name in ("event_id", "buyer_id", "game_id", "game_name", "platform", "genre", "publisher", "currency", "region"))
+    sales = spark.createDataFrame([(p, q, *"abcdefghi") for p, q, _ in rows], f"unit_price double, quantity bigint, {schema}").withColumn("event_ts", F.current_timestamp())
+    got = export.envelope(sales).select("payload.unit_price", "payload.quantity", "payload.total_price").collect()
+    assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_equal_growth_shares_a_rank(spark):
+    """Sums of equal prices in another order differ in the last digit."""
+    growth = spark.createDataFrame([("w", "a", 0.1 + 0.2), ("w", "b", 0.3), ("w", "c", 0.1)], "week string, genre string, growth double")
+    assert {r.genre: r.rank for r in enrich.trend_ranking(growth).collect()} == {"a": 1, "b": 1, "c": 3}
