@@ -43,20 +43,20 @@ class ModelRegistry:
         return self.spark.read.schema(_LOG).json(f"{self.path}/log")
 
     def active(self) -> str | None:
-        last = self.history().agg(F.max_by("version", "step")).first()
+        last = self.history().agg(F.max_by("version", F.struct("step", "activated_at"))).first()
         return last[0]
 
     def activate(self, version: str) -> None:
         """Let ``version`` serve from now on.
 
-        The log entry has its own folder, which must be new, so of two
-        processes that switch at once one fails instead of both half winning.
+        An entry that a crash cut off has no effect. Of two processes that
+        switch at once, the later one wins.
         """
         if not self._exists(f"versions/{version}/features"):
             raise LookupError(f"no version {version} in {self.path}")
         step = (self.history().agg(F.max("step")).first()[0] or 0) + 1
         entry = self.spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("activated_at"))
-        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/log/step={step}")
+        entry.coalesce(1).write.mode("append").json(f"{self.path}/log/step={step}")
 
     def _exists(self, name: str) -> bool:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import demand, enrich, models, regression, series, stats
+from salescope.operators import demand, drift, enrich, models, regression, series, stats
 from salescope.operators.curated import curated_purchases
 from salescope.operators.registry import ModelRegistry, compare_models
 from salescope.plans.sales import GAME_DAY_RANGE
@@ -16,6 +16,9 @@ POPULARITY_COUNTERS = ["num_reviews_total", "num_reviews_recent", "positive", "n
 BACKTEST_CUTOFFS = ["2025-03-01", "2025-03-08", "2025-03-15", "2025-03-22"]
 DRIFT_BASELINE = ("2025-02-01 00:00:00", "2025-03-01 00:00:00")
 DRIFT_CURRENT = ("2025-03-01 00:00:00", "2025-04-01 00:00:00")
+DRIFT_BASELINE_DAYS = ("2025-02-01", "2025-02-28")
+PROFILED_DAYS = ("2025-02-01", "2025-03-31")
+MONITORED_DAYS = ("2025-03-07", "2025-03-31")
 DRIFT_METRICS = ["unit_price", "quantity", "total_price"]
 FORECAST_TRAIN_BEFORE = "2025-03-15"
 FORECAST_TEST = ("2025-03-15", "2025-03-30")
@@ -51,6 +54,14 @@ def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.drift_report(_curated(spark, tables_dir), DRIFT_BASELINE, DRIFT_CURRENT, DRIFT_METRICS)
 
 
+def daily_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each March day's last week of purchase amounts against February, from stored daily profiles."""
+    path = f"{new_run_dir(spark, 'drift-profiles')}/profiles"
+    drift.store_profiles(drift.daily_profiles(_curated(spark, tables_dir), DRIFT_METRICS, PROFILED_DAYS[0], PROFILED_DAYS[1]), path)
+    profiles = spark.read.schema(drift.PROFILE).parquet(path)
+    return drift.drift_by_day(profiles, DRIFT_METRICS, DRIFT_BASELINE_DAYS, *MONITORED_DAYS)
+
+
 def demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.backtest_last_value(game_days(spark, tables_dir), BACKTEST_CUTOFFS)
 

@@ -15,6 +15,8 @@ when the timestamp is null), so a filter on it prunes partitions safely.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,19 +92,45 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*LANDING_COLUMNS)
 
 
-def compact_days(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int) -> None:
+def swap_batches(spark: SparkSession, table: str, day: str, batch: str, copied: list, merged: DataFrame) -> None:
+    """Replace the partitions ``copied`` (day and batch) of a table by the rows of ``merged``, and no others.
+
+    ``merged`` must be stored elsewhere: if this is cut off, its rows are there.
+    """
+    view = f"{table}_merged"
+    merged.createOrReplaceTempView(view)
+    values = ", ".join(c for c in merged.columns if c not in (day, batch))
+    for old in copied:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({day} = DATE'{old[0]}', {batch} = {old[1]}) SELECT {values} FROM {view} WHERE false")
+    spark.sql(f"INSERT INTO TABLE {table} PARTITION ({day}, {batch}) SELECT {values}, {day}, {batch} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def finished_batches(stored: DataFrame, day: str, batch: str, days: list[str], before_batch: int | None) -> tuple[DataFrame, list]:
+    """The rows of ``days`` in batches below ``before_batch`` that exist now, and the partitions they lie in."""
+    wanted = stored.filter(F.col(day).isin([F.to_date(F.lit(d)) for d in days]))
+    if before_batch is not None:
+        wanted = wanted.filter(F.col(batch) < before_batch)
+    found = wanted.select(day, batch).distinct().collect()
+    batches = [(F.col(day) == F.lit(d)) & F.col(batch).isin([r[1] for r in found if r[0] == d]) for d in {r[0] for r in found}]
+    return wanted.filter(reduce(or_, batches, F.lit(False))), found
+
+
+def compact_days(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int, before_batch: int | None = None) -> None:
     """Rewrite each of ``days`` as a single ingest batch, rows unchanged.
 
     Streaming ingest leaves one sub-partition (and small files) per
-    micro-batch. The day's rows are first written to ``staging`` (a new
-    folder of this run, because a table cannot be overwritten while it is read),
-    then replace the day through the same static ``INSERT OVERWRITE`` as a
-    backfill.
+    micro-batch. The day's rows are first written to ``staging`` (a new folder
+    of this run, because a table cannot be overwritten while it is read). Then
+    they replace the batches that were copied; those that land meanwhile stay.
+    While a stream writes to the table, give its current batch as
+    ``before_batch``: a crash may make the stream repeat that one.
     """
-    wanted = [F.to_date(F.lit(d)) for d in days]
-    current = read_landing(spark, path).filter(F.col("event_date").isin(wanted))
-    current.write.mode("errorifexists").parquet(staging)
-    replace_days(spark, spark.read.parquet(staging), path, days, batch_id)
+    name = create_landing_table(spark, path)
+    rows, copied = finished_batches(spark.read.schema(STORED_SCHEMA).parquet(path), "event_date", INGEST_BATCH_COLUMN, days, before_batch)
+    rows.select(*LANDING_COLUMNS).write.mode("errorifexists").parquet(staging)
+    merged = spark.read.schema(LANDING_SCHEMA).parquet(staging).withColumn(INGEST_BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    swap_batches(spark, name, "event_date", INGEST_BATCH_COLUMN, copied, merged)
 
 
 def batches_per_day(spark: SparkSession, path: str) -> DataFrame:

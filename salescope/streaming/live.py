@@ -21,6 +21,7 @@ still count; pass ``watermark`` to bound state on long runs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from salescope.operators.curated import as_timestamp
 from salescope.schemas import LANDING_SCHEMA
 from salescope.operators.live import VIEW_KEYS
+from salescope.sources import landing
 
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -165,33 +167,23 @@ def start_enriched_append(enriched: DataFrame, path: str, checkpoint: str, trigg
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start(path)
 
 
-def compact_partials(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int = -1) -> None:
+def compact_partials(spark: SparkSession, path: str, days: list[str], staging: str, batch_id: int = -1, before_batch: int | None = None) -> None:
     """Merge the minute partials of ``days`` into one batch per day, sums unchanged.
 
     The days' partials are summed per minute, view and key into ``staging``
-    (a new folder), then replace the days through a static ``INSERT
-    OVERWRITE`` on each day, which removes every earlier batch of that day.
+    (a new folder) and replace the batches they come from. Batches that land
+    meanwhile stay; ``before_batch`` is the stream's current one, if it runs.
     Readers see the same totals before and after.
     """
-    import hashlib
-
     name = "partials_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (minute TIMESTAMP, view STRING, key STRING, purchases BIGINT, "
         f"revenue DOUBLE, day DATE, batch_id BIGINT) USING parquet PARTITIONED BY (day, batch_id) "
         f"LOCATION '{path}' OPTIONS ('partitionOverwriteMode' 'static')"
     )
-    wanted = [F.to_date(F.lit(d)) for d in days]
-    merged = spark.read.parquet(path).filter(F.col("day").isin(wanted)).groupBy("day", "minute", "view", "key").agg(
-        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
-    )
+    rows, copied = landing.finished_batches(spark.read.parquet(path), "day", "batch_id", days, before_batch)
+    merged = rows.groupBy("minute", "view", "key", "day").agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+    merged = merged.select("minute", "view", "key", "purchases", "revenue", "day")
     merged.write.mode("errorifexists").parquet(staging)
-    view = f"{name}_merged"
-    spark.read.parquet(staging).createOrReplaceTempView(view)
-    for day in days:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (day = DATE'{day}', batch_id) "
-            f"SELECT minute, view, key, purchases, revenue, CAST({batch_id} AS BIGINT) AS batch_id "
-            f"FROM {view} WHERE day = DATE'{day}'"
-        )
-    spark.catalog.dropTempView(view)
+    stored = spark.read.schema(merged.schema).parquet(staging).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    landing.swap_batches(spark, name, "day", "batch_id", copied, stored)
