@@ -12,10 +12,11 @@ import datetime as dt
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.catalog import sentinel_free
+from salescope.operators.running import sums_before
 
 
 def complete_rows(df: DataFrame, columns: list[str], log1p: bool = False) -> DataFrame:
@@ -193,8 +194,7 @@ def binary_metrics(scored: DataFrame, threshold: float = 2.0) -> DataFrame:
 
     AUC counts, for every positive, the negatives with a lower score plus
     half the ties; it needs the negatives below each distinct score, a
-    running sum over the per-score counts (one row per distinct score of a
-    labeled day, a small table even when the labels grow).
+    running sum over the per-score counts.
     """
     pred = F.col("z") > F.lit(threshold)
     pos = F.col("label") == 1
@@ -204,8 +204,7 @@ def binary_metrics(scored: DataFrame, threshold: float = 2.0) -> DataFrame:
     )
     # Sums in another order differ in the last digits; such scores are ties.
     per_score = scored.groupBy(F.round("z", 12).alias("z")).agg(F.count_if(pos).alias("p"), F.count_if(~pos).alias("n"))
-    below = F.sum("n").over(Window.orderBy("z").rowsBetween(Window.unboundedPreceding, -1))
-    auc_parts = per_score.select((F.col("p") * (F.coalesce(below, F.lit(0)) + F.col("n") / 2.0)).alias("w"), "p", "n")
+    auc_parts = sums_before(per_score, "z", ["n"]).select((F.col("p") * (F.col("n_before") + F.col("n") / 2.0)).alias("w"), "p", "n")
     auc = auc_parts.agg(F.sum("w").alias("w"), F.sum("p").alias("P"), F.sum("n").alias("N"))
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     precision = F.when(tp + fp > 0, tp / (tp + fp))

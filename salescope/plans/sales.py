@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import catalog as cat
+from salescope.operators import catalog as cat, running
 from salescope.operators import demand, enrich
 from salescope.operators.curated import curated_purchases
 from salescope.session import use_utc
@@ -127,6 +127,11 @@ def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.buyer_retention(_curated(spark, tables_dir))
 
 
+def buyer_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All buyers by what they spend, and how much of the revenue the best ones bring."""
+    return running.spend_ranking(_curated(spark, tables_dir))
+
+
 # DuckDB statements stating what the jobs above return.
 
 PURCHASE_SIGNAL_CONTEXT_SQL = """
@@ -280,3 +285,14 @@ FROM curated c JOIN b ON c.game_id = CAST(b.appid AS VARCHAR)
 WHERE c.event_ts IS NOT NULL
 GROUP BY 1, 2
 """
+
+BUYER_SPEND_RANKING_SQL = """
+WITH b AS (
+  SELECT entity_id AS buyer_id, count(*) AS purchases,
+         sum(coalesce(CAST(round(TRY_CAST(CAST(payload.total_price AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DECIMAL(24, 2)), 0)) AS spent
+  FROM purchase_events WHERE entity_id IS NOT NULL GROUP BY 1
+)
+SELECT buyer_id, purchases, CAST(spent AS DOUBLE) AS spent, rank() OVER (ORDER BY spent DESC) AS spend_rank,
+       CAST(sum(spent) OVER (ORDER BY spent DESC RANGE UNBOUNDED PRECEDING) AS DOUBLE) / nullif(CAST(sum(spent) OVER () AS DOUBLE), 0) AS revenue_share
+FROM b
+"""

@@ -12,6 +12,7 @@ SQL_CASES = [
     (sales.promotion_before_after, sales.PROMOTION_BEFORE_AFTER_SQL),
     (sales.purchase_signal_context, sales.PURCHASE_SIGNAL_CONTEXT_SQL),
     (sales.buyer_retention, sales.BUYER_RETENTION_SQL),
+    (sales.buyer_spend_ranking, sales.BUYER_SPEND_RANKING_SQL),
     (catalog.catalog_history_diff, catalog.CATALOG_HISTORY_DIFF_SQL),
     (sales.conversion_proxy, sales.CONVERSION_PROXY_SQL),
     (sales.popularity_bucket_demand, sales.POPULARITY_BUCKET_DEMAND_SQL),

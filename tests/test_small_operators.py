@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import curated, enrich, export
 from salescope.operators.models import FORECAST_FEATURES, prepare_features, fit_demand_model
+from salescope.operators.running import sums_before
 from salescope.plans import ingest as ingest_jobs
 from salescope.plans import sales
 from salescope.streaming import ingest, live, scoring
@@ -100,3 +101,16 @@ def test_equal_growth_shares_a_rank(spark):
     """Sums of equal prices in another order differ in the last digit."""
     growth = spark.createDataFrame([("w", "a", 0.1 + 0.2), ("w", "b", 0.3), ("w", "c", 0.1)], "week string, genre string, growth double")
     assert {r.genre: r.rank for r in enrich.trend_ranking(growth).collect()} == {"a": 1, "b": 1, "c": 3}
+
+
+def test_running_sums_over_several_ranges(spark):
+    rows = [(float(i), i % 7) for i in range(500)] + [(None, 3)]
+    frame = spark.createDataFrame(rows, "z double, n long").repartition(6)
+    with_null_first = sorted(rows, key=lambda r: (r[0] is not None, r[0]))
+    for descending in (False, True):
+        want, total = {}, 0
+        for z, n in reversed(with_null_first) if descending else with_null_first:
+            want[z] = total
+            total += n
+        got = sums_before(frame, "z", ["n"], descending).collect()
+        assert {r.z: r.n_before for r in got} == want
