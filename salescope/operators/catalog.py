@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.lists import distinct_labels, is_plain_item, parse_list, strip_ws
 from salescope.functions.timeparse import release_day
+from salescope.operators.percentiles import exact_percentiles
 
 LIST_COLUMNS = ["genres", "categories", "developers", "publishers", "supported_languages"]
 
@@ -131,11 +132,11 @@ def ratio_features(catalog: DataFrame) -> DataFrame:
 def percentile_bounds(df: DataFrame, column: str, quantiles: list[float]) -> list[float | None]:
     """Exact, linearly interpolated percentiles of a column's non-null values.
 
-    One distributed aggregate; only the requested values return.
+    Only the requested values return.
     """
-    values = _no_nan(F.col(column).cast("double"))
-    row = df.agg(F.percentile(values, quantiles).alias("p")).first()
-    return list(row["p"]) if row["p"] is not None else [None] * len(quantiles)
+    values = df.select(_no_nan(F.col(column).cast("double")).alias("x"))
+    row = exact_percentiles(values, "x", quantiles).first()
+    return list(row["points"]) if row else [None] * len(quantiles)
 
 
 def winsorize(df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99, key: str = "appid") -> DataFrame:

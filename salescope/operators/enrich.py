@@ -117,11 +117,9 @@ def weekly_label_revenue(enriched: DataFrame, label: str = "genres") -> DataFram
         .groupBy("label", "week")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_price").alias("revenue"))
     )
-    everything = Window.partitionBy()
-    spans = per.select(
-        "label", F.min("week").over(everything).alias("lo"), F.max("week").over(everything).alias("hi")
-    ).filter(F.col("label").isNotNull()).distinct()
-    grid = spans.select("label", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    first, last = per.agg(F.min("week")).scalar(), per.agg(F.max("week")).scalar()
+    labels = per.filter(F.col("label").isNotNull()).select("label").distinct()
+    grid = labels.select("label", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
     labeled = per.filter(F.col("label").isNotNull())
     return grid.join(labeled, ["label", "week"], "left").select(
         "label", "week",

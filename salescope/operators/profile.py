@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.lists import parse_list
+from salescope.operators.percentiles import exact_percentiles
 
 PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 PERCENTILE_NAMES = ["p01", "p05", "p25", "p50", "p75", "p95", "p99"]
@@ -75,7 +76,7 @@ def _column_records(df: DataFrame, names: list[str]) -> DataFrame:
 
 def _summary(records: DataFrame, exact: bool, accuracy: int) -> DataFrame:
     x = F.col("x")
-    pct = F.percentile(x, PERCENTILES) if exact else F.percentile_approx(x, PERCENTILES, accuracy)
+    sketched = [] if exact else [F.percentile_approx(x, PERCENTILES, accuracy).alias("points")]
     out = records.groupBy("position", "column", "dtype").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_missing")).alias("missing"),
@@ -83,12 +84,14 @@ def _summary(records: DataFrame, exact: bool, accuracy: int) -> DataFrame:
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        pct.cast("array<double>").alias("_pct"),
         F.max(x).alias("max"),
+        *sketched,
     )
+    if exact:
+        out = out.join(exact_percentiles(records, "x", PERCENTILES, "position"), "position", "left")
     return out.select(
         "position", "column", "dtype", "missing", "total", "count", "mean", "std", "min",
-        *[F.col("_pct")[i].alias(name) for i, name in enumerate(PERCENTILE_NAMES)], "max",
+        *[F.col("points")[i].alias(name) for i, name in enumerate(PERCENTILE_NAMES)], "max",
     )
 
 
@@ -98,9 +101,8 @@ def catalog_profile(df: DataFrame, exact: bool = True, accuracy: int = 10000) ->
     ``missing`` counts nulls and NaN; ``pct = missing / total * 100``. For
     integer and floating columns: count, mean, sample std, min, p01..p99
     (exact and interpolated unless ``exact=False``) and max; null for other
-    columns. Each row becomes one record per column and a single grouped
-    aggregate summarizes them, so the plan stays small however wide the
-    table is.
+    columns. Each row becomes one record per column and grouped aggregates
+    summarize them, so the plan stays small however wide the table is.
     """
     summary = _summary(_column_records(df, df.columns), exact, accuracy)
     stats = ["count", "mean", "std", "min", *PERCENTILE_NAMES, "max"]

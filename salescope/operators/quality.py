@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.operators.percentiles import exact_percentiles
 from salescope.schemas import PAYLOAD_FIELDS
+from salescope.session import checkpoint_root
 
 
 def payload_checks(landing: DataFrame) -> DataFrame:
@@ -61,23 +63,29 @@ def ingest_health(classified: DataFrame, exact: bool = True, accuracy: int = 100
     """Per UTC hour of ``publish_time``: messages, rejects, error rate and delay percentiles.
 
     The delay is ``publish_time - event_ts`` in seconds over accepted
-    messages with a timestamp. ``exact`` gives interpolated percentiles;
-    ``exact=False`` a bounded-memory sketch for very busy hours.
+    messages with a timestamp. ``exact`` gives interpolated percentiles,
+    counted from each hour's distinct delays, which are checkpointed so that
+    messages are parsed once; ``exact=False`` reads them from a sketch.
     """
     accepted = F.col("reason").isNull() & F.col("event_ts").isNotNull()
     delay = F.when(
         accepted, (F.unix_micros(F.col("publish_time")) - F.unix_micros(F.col("event_ts"))) / F.lit(1e6)
     )
-    pct = F.percentile(delay, [0.5, 0.95]) if exact else F.percentile_approx(delay, [0.5, 0.95], accuracy)
-    out = classified.groupBy(F.date_trunc("hour", "publish_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        pct.cast("array<double>").alias("_p"),
-        F.max(delay).alias("max_delay_s"),
-    )
+    hour = F.date_trunc("hour", "publish_time").alias("hour")
+    totals = [F.sum("messages").alias("messages"), F.sum("rejected").alias("rejected"), F.max("delay").alias("max_delay_s")]
+    if exact:
+        checkpoint_root(classified.sparkSession)
+        delays = classified.groupBy(hour, delay.alias("delay")).agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNotNull()).alias("rejected")).checkpoint()
+        points = exact_percentiles(delays, "delay", [0.5, 0.95], "hour", "messages").withColumnRenamed("hour", "_hour")
+        out = delays.groupBy("hour").agg(*totals).join(points, F.col("hour").eqNullSafe(F.col("_hour")), "left")
+    else:
+        out = classified.select(hour, delay.alias("delay"), F.lit(1).alias("messages"),
+                                F.col("reason").isNotNull().cast("int").alias("rejected")).groupBy("hour").agg(
+            *totals, F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("points"))
     return out.select(
         "hour", "messages", "rejected", (F.col("rejected") / F.col("messages")).alias("error_rate"),
-        F.col("_p")[0].alias("p50_delay_s"), F.col("_p")[1].alias("p95_delay_s"), "max_delay_s",
+        F.col("points")[0].alias("p50_delay_s"), F.col("points")[1].alias("p95_delay_s"), "max_delay_s",
     )
 
 
