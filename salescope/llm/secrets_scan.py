@@ -26,28 +26,49 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # What a pattern covers, with the rest of a hexadecimal string that begins in an access key; or a candidate up to there.
 PIECE = (rf"{HEX}|{ACCESS}(?:(?<=(?={HEX})[0-9]{{1,15}})[0-9a-f]+)?"
          rf"|(?:(?!{HEX}|{ACCESS})[A-Za-z0-9+/_=-]){{20,}}+")
+PHRASE = r"[A-Za-z]{2,20}(?:[ _-][A-Za-z]{2,20}){1,3}"
 SAMPLE_TEXTS = 2000
 SAMPLE_STRINGS = 20_000
 PRIOR_WEIGHT = 5.0
+ANY_CHARACTER = 0.1  # share of an identifier's transitions that go to any character alike, so that no single unseen one decides
 LEAST_RATIO = 0.5  # natural log, mean per transition
 
 
+def _as_identifier(phrase: Column) -> Column:
+    """The phrase as a name in one of the usual styles, or a date, path or number with its hash for a value."""
+    number = F.xxhash64(phrase)
+    spaced = F.translate(phrase, "_-", "  ")
+    moment = F.timestamp_seconds(F.pmod(number, F.lit(2_000_000_000)))
+    camel = F.regexp_replace(F.initcap(spaced), " ", "")
+    path = F.translate(F.lower(spaced), " ", "-")
+    uuid = F.regexp_replace(F.substring(F.sha2(phrase, 256), 9, 32), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+    styles = [
+        F.translate(phrase, " ", "_"), path, F.translate(F.lower(spaced), " ", "/"), camel, F.concat(F.lower(F.substring(camel, 1, 1)), F.substring(camel, 2, 1000)),
+        F.translate(F.upper(spaced), " ", "_"), F.concat(F.date_format(moment, "/yyyy/MM/dd/"), path), F.concat(camel, F.date_format(moment, "yyyy")),
+        F.date_format(moment, "yyyy-MM-dd'T'HH-mm-ss"), F.date_format(moment, "yyyyMMdd_HHmmss"), F.regexp_replace(F.abs(number).cast("string"), "(.{3})", "$1-"), uuid,
+    ]
+    return F.get(F.array(*styles), F.pmod(F.crc32(phrase), F.lit(len(styles))).cast("int"))
+
+
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``(value, random)`` for training: words of a bounded number of texts, and digests as random strings.
+    """``(value, random)`` for training: identifiers made of a bounded number of phrases, and digests as random strings.
 
-    ``SAMPLE_TEXTS`` texts and ``SAMPLE_STRINGS`` distinct words of them are
-    taken by the order of a hash. Each word's digest, written in hexadecimal,
-    base 64 or capitals, is a random string.
+    ``SAMPLE_TEXTS`` texts and ``SAMPLE_STRINGS`` distinct phrases of them are
+    taken by the order of a hash. Each phrase counts as it stands and written
+    as an identifier: a name, path, date, number or UUID. Its digest, written in base 64 or in
+    letters of one case and digits, is a random string. Hexadecimal ones have
+    a pattern of their own.
     """
     source = with_row_number(docs.select(F.col("text").cast("string").alias("text")), "row")
     chosen = source.select("row").orderBy(F.xxhash64("row"), "row").limit(SAMPLE_TEXTS)
-    words = source.join(F.broadcast(chosen), "row").select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z][A-Za-z_-]{5,40}"), F.lit(0))).alias("value"))
-    words = words.distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE_STRINGS)
-    digest, kind = F.sha2("value", 256), F.pmod(F.xxhash64("value"), F.lit(3))
-    base64 = F.base64(F.unhex(digest))
-    strings = F.when(kind == 0, F.substring(digest, 1, 40)).when(kind == 1, F.substring(base64, 1, 40)).otherwise(
-        F.upper(F.regexp_replace(base64, "[^A-Za-z0-9]", "")))
-    return words.select("value", F.lit(False).alias("random")).union(words.select(strings, F.lit(True)))
+    phrases = source.join(F.broadcast(chosen), "row").select(F.explode(F.regexp_extract_all("text", F.lit(PHRASE), F.lit(0))).alias("value"))
+    phrases = phrases.distinct().orderBy(F.xxhash64("value"), "value").limit(SAMPLE_STRINGS)
+    base64, kind = F.base64(F.unhex(F.sha2("value", 256))), F.pmod(F.xxhash64("value"), F.lit(4))
+    plain = F.regexp_replace(base64, "[^A-Za-z0-9]", "")
+    strings = F.when(kind < 2, F.substring(base64, 1, 40)).when(kind == 2, F.upper(plain)).otherwise(F.lower(plain))
+    return phrases.select(F.explode(F.array(
+        F.struct(F.col("value"), F.lit(False).alias("random")), F.struct(_as_identifier(F.col("value")).alias("value"), F.lit(False).alias("random")),
+        F.struct(strings.alias("value"), F.lit(True).alias("random")))).alias("sample")).select("sample.*")
 
 
 def _characters(value: Column) -> Column:
@@ -76,6 +97,7 @@ def train(samples: DataFrame) -> list[float]:
         totals = {label: sum(counts.get((label, a, b), 0) for b in range(size)) for label in (True, False)}
         for b in range(size):
             random, name = ((counts.get((label, a, b), 0) + PRIOR_WEIGHT * after[label][b]) / (totals[label] + PRIOR_WEIGHT) for label in (True, False))
+            name = (1 - ANY_CHARACTER) * name + ANY_CHARACTER / size
             ratios.append(round(math.log(random / name), 3))
     return ratios
 
