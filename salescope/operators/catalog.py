@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.lists import distinct_labels, is_plain_item, parse_list, strip_ws
@@ -248,6 +248,29 @@ def snapshot_changes(history: DataFrame, old: str, new: str) -> DataFrame:
         "old_discount", "new_discount", (F.col("new_discount") - F.col("old_discount")).alias("discount_change"))
 
 
+def price_periods(history: DataFrame) -> DataFrame:
+    """One row per game and period in which successive snapshots show the same price and discount.
+
+    A game scraped several times for a snapshot counts with its maximum price
+    and maximum discount, NaN ignored; null equals null. A snapshot without
+    the game ends its period. ``valid_to`` is the date of the snapshot after
+    the period's last one, null when there is none.
+    """
+    by_date = Window.orderBy("snapshot_date")  # one row per snapshot, however large the snapshots are
+    dates = history.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(by_date).alias("_previous"), F.lead("snapshot_date").over(by_date).alias("_next"))
+    games = history.groupBy("appid", "snapshot_date").agg(
+        F.max(_no_nan(F.col("price"))).alias("price"), F.max("discount").alias("discount")).join(dates, "snapshot_date")
+    in_order = Window.partitionBy("appid").orderBy("snapshot_date")
+    goes_on = F.lag("snapshot_date").over(in_order).eqNullSafe(F.col("_previous")) & F.col("_previous").isNotNull()
+    for column in ("price", "discount"):
+        goes_on &= F.lag(column).over(in_order).eqNullSafe(F.col(column))
+    numbered = games.withColumn("_starts", (~goes_on).cast("int")).withColumn("_period", F.sum("_starts").over(in_order))
+    return numbered.groupBy("appid", "_period").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("_next", "snapshot_date").alias("valid_to"),
+        F.first("price").alias("price"), F.first("discount").alias("discount"), F.count(F.lit(1)).alias("snapshots")).drop("_period")
+
+
 def read_snapshot(spark, path: str, snapshot_date: str) -> DataFrame:
     """One snapshot of the catalog history (partition pruning on ``snapshot_date``)."""
     return spark.read.parquet(path).filter(F.col("snapshot_date") == F.to_date(F.lit(snapshot_date)))

@@ -301,6 +301,21 @@ def buyer_retention(curated: DataFrame) -> DataFrame:
         (F.col("buyers") / F.col("cohort_size")).alias("retention"), "revenue")
 
 
+def next_games(curated: DataFrame) -> DataFrame:
+    """Which game buyers buy after each game: transitions, distinct buyers, and the share of the game's transitions.
+
+    Each buyer's purchases are ordered by time, then event and game.
+    Purchases of the same game in a row, such as redelivered copies, count as
+    one. Rows without buyer, game or time are left out.
+    """
+    bought = curated.select("buyer_id", "game_id", "event_ts", "event_id").dropna()
+    in_order = Window.partitionBy("buyer_id").orderBy("event_ts", "event_id", "game_id")
+    steps = bought.select("buyer_id", F.lag("game_id").over(in_order).alias("game_id"), F.col("game_id").alias("next_game_id"))
+    per_buyer = steps.filter(F.col("game_id") != F.col("next_game_id")).groupBy("game_id", "next_game_id", "buyer_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = per_buyer.groupBy("game_id", "next_game_id").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("buyers"))
+    return pairs.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("game_id")))
+
+
 def conversion_proxy(catalog: DataFrame, curated: DataFrame, start: str, end: str) -> DataFrame:
     """Each game's purchases in ``[start, end)`` relative to recent reviews and peak users."""
     sales = (

@@ -37,6 +37,26 @@ WHERE o.appid IS NULL OR n.appid IS NULL OR o.price IS DISTINCT FROM n.price OR
 """
 
 
+def catalog_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history of every game: one row for as long as its price and discount stay the same."""
+    return cat.price_periods(tables.catalog_history(spark, tables_dir))
+
+
+CATALOG_PRICE_PERIODS_SQL = """
+WITH d AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS i, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_date
+  FROM (SELECT DISTINCT snapshot_date FROM catalog_history)
+), g AS (
+  SELECT appid, snapshot_date, max(price) FILTER (WHERE NOT isnan(price)) AS price, max(discount) AS discount
+  FROM catalog_history GROUP BY 1, 2
+), r AS (
+  SELECT *, i - row_number() OVER (PARTITION BY appid, price, discount ORDER BY i) AS run FROM g JOIN d USING (snapshot_date)
+)
+SELECT appid, min(snapshot_date) AS valid_from, nullif(max(coalesce(next_date, DATE '9999-01-01')), DATE '9999-01-01') AS valid_to, price, discount, count(*) AS snapshots
+FROM r GROUP BY appid, price, discount, run
+"""
+
+
 def parse_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.parse_list_columns(_catalog(spark, tables_dir))
 

@@ -132,8 +132,24 @@ def buyer_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running.spend_ranking(_curated(spark, tables_dir))
 
 
+def next_game_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which game buyers buy next after each game, for featured lists and promotions."""
+    return demand.next_games(_curated(spark, tables_dir))
+
+
 # DuckDB statements stating what the jobs above return.
 
+NEXT_GAME_BOUGHT_SQL = """
+WITH p AS (
+  SELECT entity_id AS buyer, payload.game_id AS next_game_id,
+         lag(payload.game_id) OVER (PARTITION BY entity_id ORDER BY event_ts, event_id, payload.game_id) AS game_id
+  FROM purchase_events WHERE entity_id IS NOT NULL AND payload.game_id IS NOT NULL AND event_ts IS NOT NULL
+)
+SELECT game_id, next_game_id, count(*) AS transitions, count(DISTINCT buyer) AS buyers,
+       count(*) / sum(count(*)) OVER (PARTITION BY game_id) AS share
+FROM p WHERE game_id <> next_game_id GROUP BY 1, 2
+"""
+
 PURCHASE_SIGNAL_CONTEXT_SQL = """
 WITH s AS (
   SELECT CAST(appid AS VARCHAR) AS game_id, snapshot_date AS signal_date,

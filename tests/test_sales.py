@@ -14,6 +14,8 @@ SQL_CASES = [
     (sales.buyer_retention, sales.BUYER_RETENTION_SQL),
     (sales.buyer_spend_ranking, sales.BUYER_SPEND_RANKING_SQL),
     (catalog.catalog_history_diff, catalog.CATALOG_HISTORY_DIFF_SQL),
+    (catalog.catalog_price_periods, catalog.CATALOG_PRICE_PERIODS_SQL),
+    (sales.next_game_bought, sales.NEXT_GAME_BOUGHT_SQL),
     (sales.conversion_proxy, sales.CONVERSION_PROXY_SQL),
     (sales.popularity_bucket_demand, sales.POPULARITY_BUCKET_DEMAND_SQL),
 ]
