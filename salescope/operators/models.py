@@ -77,10 +77,10 @@ def fit_demand_model(
     return pipeline.fit(fixed_layout(data, partitions))
 
 
-def forecast(model: PipelineModel, rows: DataFrame, features: list[str] = FORECAST_FEATURES) -> DataFrame:
-    """``appid, day, prediction`` with predictions floored at zero."""
+def forecast(model: PipelineModel, rows: DataFrame, features: list[str] = FORECAST_FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``appid, day, prediction`` with predictions floored at zero, and the columns to ``keep`` that are no features."""
     scored = model.transform(prepare_features(rows, features))
-    return scored.select("appid", "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+    return scored.select("appid", "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"), *keep)
 
 
 def spike_features(game_days: DataFrame, stats: DataFrame) -> DataFrame:

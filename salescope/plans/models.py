@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import demand, drift, enrich, models, regression, series, stats
+from salescope.operators import accuracy, demand, drift, enrich, models, regression, series, stats
 from salescope.operators.curated import curated_purchases
 from salescope.operators.registry import ModelRegistry, compare_models
 from salescope.plans.sales import GAME_DAY_RANGE
@@ -98,6 +98,15 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.forecast(model, days.filter(F.col("day").between(*(F.to_date(F.lit(d)) for d in FORECAST_TEST))))
 
 
+def forecast_accuracy_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each test day's forecast errors of the saved demand model, from the monitoring table that they are stored in."""
+    days = game_days(spark, tables_dir)
+    saved = save_demand_model(spark, days)
+    tested = days.filter(F.col("day").between(*(F.to_date(F.lit(d)) for d in FORECAST_TEST)))
+    accuracy.store_accuracy(accuracy.daily_accuracy(models.load_model(saved), tested), path := f"{saved}/accuracy")
+    return accuracy.read_accuracy(spark, path)
+
+
 def demand_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How discounts, players and reviews move a game's sales on the same day (horizon 0) and the next (1).
 
