@@ -21,3 +21,20 @@ def test_language_model_drops_tables_it_no_longer_reads(spark, monkeypatch):
     assert katz.score_documents(docs, F.col("doc_id") > 3).count() == 20
     left = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(made[0].path).select("path").collect()
     assert left and not [f.path for f in left if "requests" in f.path or "-pairs" in f.path]
+
+
+def test_language_model_reads_packed_rows_in_small_batches(spark, monkeypatch):
+    """A packed row can have megabytes, so thousands of them at a time would fill an executor's memory."""
+    name, rows = "spark.sql.parquet.columnarReaderBatchSize", {}
+    before, save = spark.conf.get(name), Workspace.save
+
+    def watched(self, df, table, *parts):
+        rows[table] = int(spark.conf.get(name))
+        return save(self, df, table, *parts)
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    monkeypatch.setattr(katz, "VOCABULARY", 2)
+    docs = spark.createDataFrame([(k, f"some words here {k}") for k in range(20)], "doc_id long, text string")
+    assert katz.score_documents(docs, F.col("doc_id") > 3).count() == 20
+    assert max(rows[table] for table in ("rare-table", "pairs", "pair-sums")) <= 16
+    assert spark.conf.get(name) == before
