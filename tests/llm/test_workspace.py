@@ -38,3 +38,13 @@ def test_language_model_reads_packed_rows_in_small_batches(spark, monkeypatch):
     assert katz.score_documents(docs, F.col("doc_id") > 3).count() == 20
     assert max(rows[table] for table in ("rare-table", "pairs", "pair-sums")) <= 16
     assert spark.conf.get(name) == before
+
+
+def test_language_model_sums_have_one_row_per_text(spark, monkeypatch):
+    """With a row for each bucket that a text asks, their number would grow with the square of the input."""
+    kept, save = {}, Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda self, df, name, *parts: kept.setdefault(name, save(self, df, name, *parts)))
+    monkeypatch.setattr(katz, "BUCKET_BYTES", 4000)
+    docs = spark.createDataFrame([(k, " ".join(f"w{j}" for j in range(400))) for k in range(20)], "doc_id long, text string")
+    assert katz.score_documents(docs, F.col("doc_id") > 3).count() == 20
+    assert 0 < kept["pair-sums"].count() <= 20
