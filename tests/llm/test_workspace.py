@@ -1,6 +1,10 @@
+import random
+import tracemalloc
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from salescope.llm import katz
+from salescope.llm import katz, near_dedup
 from salescope.llm.tables import Workspace
 
 
@@ -48,3 +52,32 @@ def test_language_model_sums_have_one_row_per_text(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(f"w{j}" for j in range(400))) for k in range(20)], "doc_id long, text string")
     assert katz.score_documents(docs, F.col("doc_id") > 3).count() == 20
     assert 0 < kept["pair-sums"].count() <= 20
+
+
+def test_near_duplicate_search_reads_texts_in_small_batches(spark, monkeypatch):
+    rows, save = {}, Workspace.save
+
+    def watched(self, df, table, *parts):
+        rows.setdefault(table, []).append(max(int(spark.conf.get(name)) for name in (
+            "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return save(self, df, table, *parts)
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    docs = spark.createDataFrame([(k, f"the same few words in every text {k % 3}") for k in range(9)], "doc_id long, text string")
+    assert near_dedup.label_near_duplicates(docs).where("kept").count() == 3
+    assert max(rows["sets"] + rows["texts"] + rows["links"]) <= 256
+
+
+def test_sketching_takes_bounded_memory():
+    """Workers share an executor's memory with its heap, so a batch is worked on in small parts."""
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(50_000)}" for _ in range(400)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"row": list(range(2000)), "doc_id": list(range(2000)), "text": texts})
+    tracemalloc.start()
+    try:
+        sketched = sum(part.num_rows for part in near_dedup._sketches(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sketched == 2000
+    assert peak < 40 << 20
